@@ -243,3 +243,57 @@ def approx_pm25_quantiles_by_city(spark, data_dir):
 
 def approx_heavy_stations(spark, data_dir):
     return approx.approx_heavy_stations(_r(spark, data_dir))
+
+
+# Jobs that write tables below the session's shared folder and return what they wrote.
+def batch_snapshot_cycle(spark, data_dir, at=None):
+    from aerolens.plans.jobs import batch_snapshot_cycle as job
+    from aerolens.session import run_dir
+    return job(_r(spark, data_dir), run_dir(spark, "batch_snapshot_cycle"), at)
+
+
+def batch_snapshot_backfill(spark, data_dir, at=None):
+    from aerolens.plans.jobs import batch_snapshot_backfill as job
+    from aerolens.session import run_dir
+    return job(_r(spark, data_dir), run_dir(spark, "batch_snapshot_backfill"), at)
+
+
+def readings_curated_load(spark, data_dir):
+    from aerolens.plans.jobs import readings_curated_load as job
+    from aerolens.session import run_dir
+    return job(_r(spark, data_dir), run_dir(spark, "readings_curated_load"))
+
+
+def legacy_csv_ingest(spark, data_dir):
+    from aerolens.plans.jobs import legacy_csv_ingest as job
+    from aerolens.session import run_dir
+    from aerolens.sources.tables import read_landing_lines
+    return job(read_landing_lines(spark, data_dir), run_dir(spark, "legacy_csv_ingest"))
+
+
+def report_export_csv(spark, data_dir, at=None):
+    from aerolens.plans.reports import export_report
+    from aerolens.session import run_dir
+    return export_report(_r(spark, data_dir), run_dir(spark, "report_export_csv"), "csv", at)
+
+
+def report_export_json(spark, data_dir, at=None):
+    from aerolens.plans.reports import export_report
+    from aerolens.session import run_dir
+    return export_report(_r(spark, data_dir), run_dir(spark, "report_export_json"), "json", at)
+
+
+# Learned models.
+def station_profile_clusters(spark, data_dir):
+    from aerolens.plans.models import station_profile_clusters as run
+    return run(_r(spark, data_dir))
+
+
+def pm25_next_hour_forecast(spark, data_dir):
+    from aerolens.plans.models import pm25_next_hour_forecast as run
+    return run(_r(spark, data_dir))
+
+
+def alert_risk_classifier(spark, data_dir):
+    from aerolens.plans.models import alert_risk_classifier as run
+    return run(_r(spark, data_dir))

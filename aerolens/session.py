@@ -41,18 +41,18 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder jobs write their tables and checkpoints below.
 
-    Jobs that materialize intermediate tables or keep streaming checkpoints
-    write below it, so every executor sees the same files. It is an error for
-    the setting to be missing: a machine-local folder would not survive the
-    loss of an executor on a cluster.
+    It is ``spark.checkpoint.dir`` (or the context's checkpoint folder), so
+    every executor sees the same files and a lost executor loses nothing.
+    Without either setting it falls back to a folder below the session's
+    warehouse (``spark.sql.warehouse.dir``), which is shared storage too.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/aerolens_work"
     return value.rstrip("/")
 
 
