@@ -19,22 +19,25 @@ from aerolens.operators.timeseries import TIMED_SQL
 
 def histogram_median(hist: DataFrame, keys: list[str], value: str, weight: str,
                      alias: str = "median") -> DataFrame:
-    """Exact median per group from a (keys, value, weight) histogram.
+    """Add each group's exact median to every (keys, value, weight) histogram row.
 
-    For an even count the two middle values are averaged.
+    A running count over the group's sorted distinct values locates the
+    middle one (or the two middle ones, averaged, for an even count). The
+    median is a window aggregate, so it lands on every histogram row of the
+    group without a join.
     """
     w = Window.partitionBy(*keys).orderBy(value)
-    upto = F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    ranked = hist.select(*keys, value, weight, upto.alias("_hi"), total.alias("_n"))
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    hi = F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = hist.withColumn("_hi", hi).withColumn("_n", F.sum(weight).over(whole))
     lo = F.col("_hi") - F.col(weight) + 1
     k1 = F.floor((F.col("_n") + 1) / 2)
     k2 = F.floor(F.col("_n") / 2) + 1
 
     def at(k):
-        return F.max(F.when((lo <= k) & (k <= F.col("_hi")), F.col(value)))
+        return F.max(F.when((lo <= k) & (k <= F.col("_hi")), F.col(value))).over(whole)
 
-    return ranked.groupBy(*keys).agg(((at(k1) + at(k2)) / 2).alias(alias))
+    return ranked.withColumn(alias, (at(k1) + at(k2)) / 2).drop("_hi", "_n")
 
 
 def reading_anomalies(readings: DataFrame, factor: float = 10.0) -> DataFrame:
@@ -42,6 +45,9 @@ def reading_anomalies(readings: DataFrame, factor: float = 10.0) -> DataFrame:
 
     A reading is an outlier when the day's MAD ``d`` is positive and
     ``|pm2_5 - median| > factor * d``; a negative reading is always flagged.
+    The decision is taken on distinct values: the deviation histogram keeps
+    the (at most two) values behind each deviation, and only the flagged
+    values are joined back to the readings.
     """
     keys = ["station_id", "day"]
     base = (
@@ -49,19 +55,16 @@ def reading_anomalies(readings: DataFrame, factor: float = 10.0) -> DataFrame:
         .select("station_id", F.to_date("t").alias("day"), "t", "pm2_5")
     )
     hist = base.groupBy(*keys, "pm2_5").agg(F.count(F.lit(1)).alias("c"))
-    med = histogram_median(hist, keys, "pm2_5", "c", "day_median")
-    dev_hist = (
-        hist.join(med, keys)
-        .groupBy(*keys, F.abs(F.col("pm2_5") - F.col("day_median")).alias("dev"))
-        .agg(F.sum("c").alias("c"))
-    )
-    mad = histogram_median(dev_hist, keys, "dev", "c", "day_mad")
-    stats = med.join(mad, keys)
-    dist = F.abs(F.col("pm2_5") - F.col("day_median"))
-    flagged = (F.col("pm2_5") < 0) | ((F.col("day_mad") > 0) & (dist > F.lit(factor) * F.col("day_mad")))
-    # Decide on distinct values first, then join the few flagged values back to the rows.
-    odd_values = hist.join(stats, keys).filter(flagged).select(*keys, "pm2_5", "day_median", "day_mad")
-    return base.join(odd_values, [*keys, "pm2_5"]).select(
+    with_median = histogram_median(hist, keys, "pm2_5", "c", "day_median")
+    dev_hist = with_median.groupBy(
+        *keys, F.abs(F.col("pm2_5") - F.col("day_median")).alias("dev"),
+    ).agg(F.sum("c").alias("c"), F.first("day_median").alias("day_median"),
+          F.collect_set("pm2_5").alias("values"))
+    with_mad = histogram_median(dev_hist, keys, "dev", "c", "day_mad")
+    flagged = with_mad.select(
+        *keys, "day_median", "day_mad", "dev", F.explode("values").alias("pm2_5")
+    ).filter((F.col("pm2_5") < 0) | ((F.col("day_mad") > 0) & (F.col("dev") > F.lit(factor) * F.col("day_mad"))))
+    return base.join(flagged, [*keys, "pm2_5"]).select(
         "station_id", F.col("t").alias("event_time"), "pm2_5", "day_median", "day_mad",
         F.when(F.col("pm2_5") < 0, F.lit("negative")).otherwise(F.lit("outlier")).alias("reason"),
     )
