@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aerolens.functions.aqi import AQI_STRUCT_SQL_TEMPLATE, aqi, who_compliance
 from aerolens.functions.goals import GOALS, goal_progress, goal_status, goals_frame
+from aerolens.functions.records import json_keyed
 from aerolens.functions.numeric import change_label, percent_change, round_tenths
 from aerolens.operators.cities import city_statistics
 from aerolens.operators.filters import filter_city, search_stations
@@ -36,10 +37,27 @@ def _null_safe_left_join(left: DataFrame, right: DataFrame, keys: list[str]) ->
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
-def latest_station_view(readings: DataFrame, stable_pct: float = STABLE_PCT) -> DataFrame:
-    """Current station rows with trend against the same keys' previous snapshot and AQI."""
-    rows = station_batch_averages(readings)
-    latest = latest_batch_id(readings)
+def default_missing_metrics(snapshots: DataFrame) -> DataFrame:
+    """An absent mean column counts as 0; null values inside a present column stay null."""
+    missing = {c: F.lit(0.0) for c in ("avg_CO2", "avg_PM2_5", "avg_O3") if c not in snapshots.columns}
+    return snapshots.withColumns(missing) if missing else snapshots
+
+
+def snapshots_from_windows(windows: DataFrame) -> DataFrame:
+    """Turn stream window output into snapshot rows keyed by the window start (epoch seconds)."""
+    return windows.withColumn("snapshot_id", F.unix_seconds(F.col("window.start"))).drop("window")
+
+
+def station_view(snapshots: DataFrame, latest=None, stable_pct: float = STABLE_PCT) -> DataFrame:
+    """Station rows of the latest snapshot with trend against the same keys' previous one and AQI.
+
+    ``snapshots`` is any snapshot table (``snapshot_id``, five keys, means):
+    computed from readings, stored by the batch jobs, or derived from stream
+    windows. ``latest`` defaults to its greatest ``snapshot_id``. Trends are
+    taken before the latest snapshot is isolated, as they need its history.
+    """
+    rows = default_missing_metrics(snapshots)
+    latest = latest_batch_id(rows, "snapshot_id") if latest is None else latest
     current = rows.filter(F.col("snapshot_id") == latest)
     previous = previous_values(rows, STATION_KEYS, "avg_PM2_5", latest, alias="previous_pm25")
     pct = percent_change(F.col("avg_PM2_5"), F.col("previous_pm25"))
@@ -53,16 +71,29 @@ def latest_station_view(readings: DataFrame, stable_pct: float = STABLE_PCT) ->
     )
 
 
+def latest_station_view(readings: DataFrame, stable_pct: float = STABLE_PCT) -> DataFrame:
+    """Current station rows with trend against the same keys' previous snapshot and AQI.
+
+    The latest batch id comes from the readings' ``batch_id`` column alone, a
+    cheap one-column scan.
+    """
+    return station_view(station_batch_averages(readings), latest_batch_id(readings), stable_pct)
+
+
 def filtered_station_view(readings: DataFrame, city: str = "Porto Anil",
                           search: str = "parque|estação") -> DataFrame:
     """The station view, chosen before filtering, restricted by city and name pattern."""
     return search_stations(filter_city(latest_station_view(readings), city), search)
 
 
-def city_summary(readings: DataFrame, stable_pct: float = STABLE_PCT) -> DataFrame:
-    """Per city of the latest snapshot: counts, means, PM2.5 range, AQI, WHO compliance, trend."""
-    stats = city_statistics(station_batch_averages(readings))
-    latest = latest_batch_id(readings)
+def city_view(snapshots: DataFrame, latest=None, stable_pct: float = STABLE_PCT) -> DataFrame:
+    """Per city of the latest snapshot: counts, means, PM2.5 range, AQI, WHO compliance, trend.
+
+    Works on any snapshot table; the trend compares with the city's nearest
+    earlier snapshot.
+    """
+    stats = city_statistics(default_missing_metrics(snapshots))
+    latest = latest_batch_id(stats, "snapshot_id") if latest is None else latest
     current = stats.filter(F.col("snapshot_id") == latest)
     previous = previous_values(stats, ["city"], "avg_pm25", latest, alias="previous_pm25")
     pct = percent_change(F.col("avg_pm25"), F.col("previous_pm25"))
@@ -74,6 +105,11 @@ def city_summary(readings: DataFrame, stable_pct: float = STABLE_PCT) -> DataFra
     )
 
 
+def city_summary(readings: DataFrame, stable_pct: float = STABLE_PCT) -> DataFrame:
+    """Per city of the latest snapshot: counts, means, PM2.5 range, AQI, WHO compliance, trend."""
+    return city_view(station_batch_averages(readings), latest_batch_id(readings), stable_pct)
+
+
 def city_summary_keyed(readings: DataFrame) -> DataFrame:
     """The city summary folded into one JSON object keyed by city (null city left out).
 
@@ -81,13 +117,7 @@ def city_summary_keyed(readings: DataFrame) -> DataFrame:
     single folding group is bounded; the per-city work stays distributed.
     """
     summary = city_summary(readings).filter(F.col("city").isNotNull())
-    member = F.struct(
-        "stations", "avg_pm25", "avg_co2", "avg_o3", "max_pm25", "min_pm25",
-        "aqi", "who_compliance", "trend")
-    folded = summary.agg(
-        F.map_from_entries(F.collect_list(F.struct("city", member))).alias("m"))
-    return folded.select(
-        F.to_json("m", {"ignoreNullFields": "false"}).alias("payload"))
+    return json_keyed(summary, "city")
 
 
 def environmental_goals(readings: DataFrame, goals=GOALS) -> DataFrame:
