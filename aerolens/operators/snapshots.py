@@ -131,3 +131,37 @@ LATEST_STATION_ROWS_SQL = f"""
 WITH s AS ({STATION_ROWS_SQL})
 SELECT * FROM s WHERE snapshot_id = (SELECT max(batch_id) FROM readings)
 """
+
+
+def network_status(readings: DataFrame) -> DataFrame:
+    """Per snapshot: station rows, alerting station rows and the span of readable measurement times.
+
+    One pass for the times (partial aggregation per batch) and one for the
+    station rows; the two per-batch results are joined on ``snapshot_id``.
+    """
+    from aerolens.functions.timefmt import event_time
+
+    rows = station_batch_averages(readings).groupBy("snapshot_id").agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.sum(F.when(is_alert(), 1).otherwise(0)).alias("alerting"),
+    )
+    times = readings.groupBy(F.col("batch_id").alias("snapshot_id")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min(event_time("reading_time")).alias("oldest_time"),
+        F.max(event_time("reading_time")).alias("newest_time"),
+    )
+    return rows.join(times, "snapshot_id").select(
+        "snapshot_id", "readings", "stations", "alerting", "oldest_time", "newest_time")
+
+
+NETWORK_STATUS_SQL = f"""
+WITH s AS ({STATION_ROWS_SQL}),
+a AS (SELECT snapshot_id, count(*) AS stations,
+             CAST(count(*) FILTER (WHERE {ALERT_RULE_SQL}) AS BIGINT) AS alerting FROM s GROUP BY 1),
+t AS (SELECT batch_id AS snapshot_id, count(*) AS readings,
+             min(try_strptime(trim(reading_time), '%Y-%m-%d %H:%M:%S')) AS oldest_time,
+             max(try_strptime(trim(reading_time), '%Y-%m-%d %H:%M:%S')) AS newest_time
+      FROM readings GROUP BY 1)
+SELECT a.snapshot_id, readings, stations, alerting, oldest_time, newest_time
+FROM a JOIN t USING (snapshot_id)
+"""

@@ -327,3 +327,26 @@ SELECT day, pollutant, current, CAST(target AS INTEGER) AS target,
        CASE WHEN current IS NULL THEN NULL WHEN current <= ceiling THEN within ELSE beyond END AS status
 FROM v
 """
+
+
+def pollutant_correlation_by_city(readings: DataFrame) -> DataFrame:
+    """Per city and day: Pearson correlation of PM2.5 with CO2 and with O3 over raw readings.
+
+    ``corr`` is a mergeable moment aggregate, so a city holding a third of the
+    rows is combined partition by partition like any other. Null when fewer
+    than two complete pairs or no variance.
+    """
+    timed = timed_readings(readings, need_station=False, need_city=True)
+    return timed.groupBy("city", F.to_date("t").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.corr("pm2_5", "co2").alias("pm25_co2"),
+        F.corr("pm2_5", "o3").alias("pm25_o3"),
+    )
+
+
+POLLUTANT_CORRELATION_BY_CITY_SQL = f"""
+WITH r AS (SELECT * FROM ({TIMED_SQL}) WHERE t IS NOT NULL AND city IS NOT NULL)
+SELECT city, CAST(t AS DATE) AS day, count(*) AS readings,
+       corr(c_pm, c_co2) AS pm25_co2, corr(c_pm, c_o3) AS pm25_o3
+FROM r GROUP BY ALL
+"""

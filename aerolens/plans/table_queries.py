@@ -297,3 +297,12 @@ def pm25_next_hour_forecast(spark, data_dir):
 def alert_risk_classifier(spark, data_dir):
     from aerolens.plans.models import alert_risk_classifier as run
     return run(_r(spark, data_dir))
+
+
+# Operations panels.
+def network_status(spark, data_dir):
+    return snapshots.network_status(_r(spark, data_dir))
+
+
+def pollutant_correlation_by_city(spark, data_dir):
+    return timeseries.pollutant_correlation_by_city(_r(spark, data_dir))
