@@ -76,18 +76,32 @@ def worst_cities(station_rows: DataFrame, k: int = 3) -> DataFrame:
 def city_ranking(readings: DataFrame, k: int = 3) -> DataFrame:
     """Best and worst k cities of the latest snapshot, with index and station count.
 
-    A city may sit on both sides when there are fewer than 2k cities.
+    City means are computed once; one window pass ranks them both ways and
+    each city is exploded into the sides it belongs to, so both lists come
+    from a single aggregation. A city may sit on both sides when there are
+    fewer than 2k cities. The ranking window holds the latest snapshot's
+    cities, a small set that does not grow with the readings.
     """
     rows = station_batch_averages(latest_batch_rows(readings))
-    count = [F.count(F.lit(1)).alias("stations")]
-    sides = []
-    for side, highest in (("best", False), ("worst", True)):
-        sides.append(
-            _ranked_cities(rows, k, highest, extra=count).select(
-                F.lit(side).alias("side"), "position", "city", "avg_pm25",
-                aqi("avg_pm25").alias("aqi"), "stations")
-        )
-    return sides[0].unionByName(sides[1])
+    means = (
+        rows.filter(F.col("city").isNotNull())
+        .groupBy("snapshot_id", "city")
+        .agg(F.avg("avg_PM2_5").alias("avg_pm25"), F.count(F.lit(1)).alias("stations"))
+        .filter(F.col("avg_pm25").isNotNull())
+    )
+    w = Window.partitionBy("snapshot_id")
+    best = F.row_number().over(w.orderBy(F.col("avg_pm25").asc(), F.col("city").asc()))
+    worst = F.row_number().over(w.orderBy(F.col("avg_pm25").desc(), F.col("city").desc()))
+    ranked = means.withColumn("_best", best).withColumn("_worst", worst).filter(
+        (F.col("_best") <= k) | (F.col("_worst") <= k))
+    sides = F.array(
+        F.when(F.col("_best") <= k, F.struct(F.lit("best").alias("side"), F.col("_best").alias("position"))),
+        F.when(F.col("_worst") <= k, F.struct(F.lit("worst").alias("side"), F.col("_worst").alias("position"))),
+    )
+    exploded = ranked.select("*", F.explode(F.filter(sides, lambda x: x.isNotNull())).alias("_s"))
+    return exploded.select(
+        F.col("_s.side").alias("side"), F.col("_s.position").alias("position"), "city", "avg_pm25",
+        aqi("avg_pm25").alias("aqi"), "stations")
 
 
 def city_list(readings: DataFrame) -> DataFrame:

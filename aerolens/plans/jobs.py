@@ -26,6 +26,11 @@ SNAPSHOT_COLUMNS = [
 ]
 
 
+def _read_snapshots(spark, path: str) -> DataFrame:
+    """Read a snapshot table back; partition discovery may type ``snapshot_id`` narrower."""
+    return spark.read.parquet(path).withColumn("snapshot_id", F.col("snapshot_id").cast("bigint"))
+
+
 def _clock(at) -> dt.datetime:
     """The run's clock: the given instant, or now (UTC), fixed once per run."""
     if at is None:
@@ -75,7 +80,7 @@ def batch_snapshot_cycle(readings: DataFrame, output_root: str, at=None) -> Data
     snapshot_id = snapshot[0]
     avg_path, alert_path = f"{output_root}/averages", f"{output_root}/alerts"
     _replace_partitions(_snapshot_rows(latest, at), avg_path, "snapshot_id")
-    written = spark.read.parquet(avg_path).filter(F.col("snapshot_id") == F.lit(snapshot_id))
+    written = _read_snapshots(spark, avg_path).filter(F.col("snapshot_id") == F.lit(snapshot_id))
     alerts = written.filter(is_alert())
     if not alerts.isEmpty():
         _replace_partitions(alerts, alert_path, "snapshot_id")
@@ -95,12 +100,12 @@ def batch_snapshot_backfill(readings: DataFrame, output_root: str, at=None) -> D
     spark = readings.sparkSession
     avg_path, alert_path = f"{output_root}/averages", f"{output_root}/alerts"
     _replace_partitions(_snapshot_rows(readings, at), avg_path, "snapshot_id", cluster=True)
-    written = spark.read.parquet(avg_path).join(
+    written = _read_snapshots(spark, avg_path).join(
         readings.select(F.col("batch_id").alias("snapshot_id")).distinct(), "snapshot_id", "left_semi")
     alerts = written.filter(is_alert())
     if path_exists(spark, alert_path):
         # Snapshot ids are one per landing tick: a small, bounded list on the driver.
-        before = {r[0] for r in spark.read.parquet(alert_path).select("snapshot_id").distinct().collect()}
+        before = {r[0] for r in _read_snapshots(spark, alert_path).select("snapshot_id").distinct().collect()}
         now = {r[0] for r in alerts.select("snapshot_id").distinct().collect()}
         processed = {r[0] for r in written.select("snapshot_id").distinct().collect()}
         _clear_partitions(written, alert_path, "snapshot_id", sorted((before & processed) - now))
