@@ -170,9 +170,9 @@ def station_uptime_daily(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 def silent_stations(readings: DataFrame, stations: DataFrame, quiet_hours: int = 6) -> DataFrame:
     """Registered stations with no measurement in the last ``quiet_hours`` of data."""
-    timed = readings.select("station_id", event_time("reading_time").alias("t")).filter(
-        F.col("t").isNotNull() & F.col("station_id").isNotNull())
-    cutoff = timed.select(F.max("t")).scalar() - F.make_interval(hours=F.lit(quiet_hours))
+    all_t = readings.select("station_id", event_time("reading_time").alias("t"))
+    cutoff = all_t.select(F.max("t")).scalar() - F.make_interval(hours=F.lit(quiet_hours))
+    timed = all_t.filter(F.col("t").isNotNull() & F.col("station_id").isNotNull())
     last = timed.groupBy("station_id").agg(F.max("t").alias("last_time"))
     quiet = last.filter(F.col("last_time") > cutoff)
     return (
@@ -275,7 +275,7 @@ FROM g LEFT JOIN a ON g.station_id = a.station_id AND g.day = a.day
 
 SILENT_STATIONS_SQL = f"""
 WITH r AS (SELECT * FROM ({TIMED_SQL}) WHERE t IS NOT NULL AND station_id IS NOT NULL),
-c AS (SELECT max(t) - INTERVAL 6 HOUR AS cutoff FROM r),
+c AS (SELECT max(t) - INTERVAL 6 HOUR AS cutoff FROM ({TIMED_SQL})),
 l AS (SELECT station_id, max(t) AS last_time FROM r GROUP BY 1)
 SELECT s.station_id, s.station_name, s.city, l.last_time
 FROM stations s LEFT JOIN l USING (station_id)

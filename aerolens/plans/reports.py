@@ -25,14 +25,20 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 BOM = "﻿"
 
 
-def report_rows(readings: DataFrame, at=None, system: str = DEFAULT_SYSTEM) -> DataFrame:
-    """Latest snapshot station means with the run clock, report time text and system label."""
+def report_rows(readings: DataFrame, at=None, system: str = DEFAULT_SYSTEM,
+                report_time=None) -> DataFrame:
+    """Latest snapshot station means with the run clock, report time text and system label.
+
+    ``at`` is the run's clock (``processing_time``); ``report_time``, shown as
+    ``data_relatorio`` text, defaults to the same instant.
+    """
     clock = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     stamp = F.lit(clock).cast("timestamp")
+    shown = F.lit(report_time or clock).cast("timestamp")
     return latest_station_rows(readings).select(
         *STATION_KEYS, "avg_CO2", "avg_PM2_5", "avg_O3",
         stamp.alias("processing_time"),
-        report_label(stamp).alias("data_relatorio"),
+        report_label(shown).alias("data_relatorio"),
         F.lit(system).alias("sistema"),
     )
 
@@ -61,9 +67,10 @@ def write_json_report(rows: DataFrame, path: str, single_file: bool = False) ->
 
 
 def export_report(readings: DataFrame, path: str, fmt: str = "csv", at=None,
-                  system: str = DEFAULT_SYSTEM, single_file: bool = False) -> DataFrame:
+                  system: str = DEFAULT_SYSTEM, single_file: bool = False,
+                  report_time=None) -> DataFrame:
     """Export the latest snapshot report; any format other than exactly ``json`` gives CSV."""
-    rows = report_rows(readings, at, system)
+    rows = report_rows(readings, at, system, report_time)
     if fmt == "json":
         return write_json_report(rows, path, single_file)
     return write_csv_report(rows, path, single_file)

@@ -210,3 +210,15 @@ def test_repartitioning_changes_nothing(spark):
     assert [x[:3] for x in a] == [x[:3] for x in b]
     assert all(abs((x[3] or 0) - (y[3] or 0)) < 1e-9 for x, y in zip(a, b))
     assert os.path.isdir(data_dir("sf0.001"))
+
+
+def test_silent_stations_include_never_and_long_quiet(spark):
+    rows = [reading("A", t="2026-03-02 00:00:00"), reading("B", t="2026-03-02 09:00:00"),
+            reading(None, t="2026-03-02 12:00:00")]
+    reg = spark.createDataFrame(
+        [("A", "Estação A", -1.0, -2.0, "Cidade"), ("B", "Estação B", -1.0, -2.0, "Cidade"),
+         ("C", "Estação C", -1.0, -2.0, "Cidade")],
+        "station_id string, station_name string, latitude double, longitude double, city string")
+    got = {r["station_id"]: r["last_time"] for r in
+           quality.silent_stations(readings_df(spark, rows), reg).collect()}
+    assert set(got) == {"A", "C"} and got["C"] is None
