@@ -65,6 +65,34 @@ def previous_values(rows: DataFrame, keys: list[str], value: str, before,
     return earlier.groupBy(*keys).agg(F.max_by(value, order).alias(alias))
 
 
+def _null_safe_semi(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+    cond = [left[k].eqNullSafe(r[f"_k_{k}"]) for k in keys]
+    return left.join(r, cond, how)
+
+
+def previous_values_for(current: DataFrame, rows: DataFrame, keys: list[str], value: str,
+                        latest, lookback: int | None, order: str = "snapshot_id",
+                        alias: str = "previous") -> DataFrame:
+    """Previous ``value`` per key of ``current``, searching recent history first.
+
+    With ``lookback`` (in units of ``order``, epoch seconds for batch ids),
+    keys are first looked up among rows in ``[latest - lookback, latest)``.
+    Only keys not found there are looked up in older rows, and that search
+    runs only when such keys exist, so a dashboard refresh reads a bounded
+    slice of history instead of all of it. The result is exact either way.
+    """
+    if lookback is None:
+        return previous_values(rows, keys, value, latest, order, alias)
+    start = latest - F.lit(lookback)
+    recent = previous_values(rows.filter(F.col(order) >= start), keys, value, latest, order, alias)
+    missing = _null_safe_semi(current.select(*keys), recent, keys, "left_anti")
+    if missing.isEmpty():
+        return recent
+    older = _null_safe_semi(rows.filter(F.col(order) < start), missing, keys, "left_semi")
+    return recent.unionByName(previous_values(older, keys, value, start, order, alias))
+
+
 STATION_TREND_SQL = f"""
 WITH s AS ({STATION_ROWS_SQL}),
 p AS (SELECT *, lag(avg_PM2_5) OVER (PARTITION BY station_id, station_name, city, latitude, longitude

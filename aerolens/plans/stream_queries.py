@@ -15,21 +15,20 @@ from aerolens.streaming import jobs
 from aerolens.streaming.sources import landing_lines_stream, readings_stream
 
 
-def _window_job(spark: SparkSession, data_dir: str, name: str) -> str:
-    root = run_dir(spark, name)
-    queries = jobs.start_window_job(readings_stream(spark, data_dir), f"{root}/out", f"{root}/chk")
-    jobs.drain(*queries)
-    return f"{root}/out"
-
-
 def stream_station_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _window_job(spark, data_dir, "stream_station_windows")
-    return spark.read.parquet(f"{out}/averages").select(*jobs.WINDOW_OUTPUT)
+    """The averages query of the station window job (see ``jobs.start_window_job``)."""
+    root = run_dir(spark, "stream_station_windows")
+    windows = jobs.station_windows(readings_stream(spark, data_dir))
+    jobs.drain(jobs.append_parquet(windows, f"{root}/out/averages", f"{root}/chk/averages"))
+    return spark.read.parquet(f"{root}/out/averages").select(*jobs.WINDOW_OUTPUT)
 
 
 def stream_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _window_job(spark, data_dir, "stream_window_alerts")
-    return spark.read.parquet(f"{out}/alerts").select(*jobs.WINDOW_OUTPUT)
+    """The alerts query of the station window job, with its own table and checkpoint."""
+    root = run_dir(spark, "stream_window_alerts")
+    alerts = jobs.window_alerts(jobs.station_windows(readings_stream(spark, data_dir)))
+    jobs.drain(jobs.append_parquet(alerts, f"{root}/out/alerts", f"{root}/chk/alerts"))
+    return spark.read.parquet(f"{root}/out/alerts").select(*jobs.WINDOW_OUTPUT)
 
 
 def stream_city_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,11 @@ from aerolens.operators.filters import filter_city, search_stations
 from aerolens.operators.snapshots import (
     STATION_ROWS_SQL, latest_batch_id, latest_batch_rows, station_batch_averages,
 )
-from aerolens.operators.trends import STABLE_PCT, previous_values
+from aerolens.operators.trends import STABLE_PCT, previous_values_for
+
+# How far back (in snapshot-id seconds) views first look for a key's previous
+# snapshot; older history is searched only for keys not found in this span.
+LOOKBACK_SECONDS = 86400
 from aerolens.schema import STATION_KEYS
 
 STATION_VIEW_COLUMNS = [
@@ -48,7 +52,8 @@ def snapshots_from_windows(windows: DataFrame) -> DataFrame:
     return windows.withColumn("snapshot_id", F.unix_seconds(F.col("window.start"))).drop("window")
 
 
-def station_view(snapshots: DataFrame, latest=None, stable_pct: float = STABLE_PCT) -> DataFrame:
+def station_view(snapshots: DataFrame, latest=None, stable_pct: float = STABLE_PCT,
+                 lookback: int | None = LOOKBACK_SECONDS) -> DataFrame:
     """Station rows of the latest snapshot with trend against the same keys' previous one and AQI.
 
     ``snapshots`` is any snapshot table (``snapshot_id``, five keys, means):
@@ -59,7 +64,8 @@ def station_view(snapshots: DataFrame, latest=None, stable_pct: float = STABLE_P
     rows = default_missing_metrics(snapshots)
     latest = latest_batch_id(rows, "snapshot_id") if latest is None else latest
     current = rows.filter(F.col("snapshot_id") == latest)
-    previous = previous_values(rows, STATION_KEYS, "avg_PM2_5", latest, alias="previous_pm25")
+    previous = previous_values_for(current, rows, STATION_KEYS, "avg_PM2_5", latest, lookback,
+                                   alias="previous_pm25")
     pct = percent_change(F.col("avg_PM2_5"), F.col("previous_pm25"))
     return (
         _null_safe_left_join(current, previous, STATION_KEYS)
@@ -86,7 +92,8 @@ def filtered_station_view(readings: DataFrame, city: str = "Porto Anil",
     return search_stations(filter_city(latest_station_view(readings), city), search)
 
 
-def city_view(snapshots: DataFrame, latest=None, stable_pct: float = STABLE_PCT) -> DataFrame:
+def city_view(snapshots: DataFrame, latest=None, stable_pct: float = STABLE_PCT,
+              lookback: int | None = LOOKBACK_SECONDS) -> DataFrame:
     """Per city of the latest snapshot: counts, means, PM2.5 range, AQI, WHO compliance, trend.
 
     Works on any snapshot table; the trend compares with the city's nearest
@@ -95,7 +102,8 @@ def city_view(snapshots: DataFrame, latest=None, stable_pct: float = STABLE_PCT)
     stats = city_statistics(default_missing_metrics(snapshots))
     latest = latest_batch_id(stats, "snapshot_id") if latest is None else latest
     current = stats.filter(F.col("snapshot_id") == latest)
-    previous = previous_values(stats, ["city"], "avg_pm25", latest, alias="previous_pm25")
+    previous = previous_values_for(current, stats, ["city"], "avg_pm25", latest, lookback,
+                                   alias="previous_pm25")
     pct = percent_change(F.col("avg_pm25"), F.col("previous_pm25"))
     return _null_safe_left_join(current, previous, ["city"]).select(
         "city", "stations", "avg_pm25", "avg_co2", "avg_o3", "max_pm25", "min_pm25",

@@ -222,3 +222,14 @@ def test_silent_stations_include_never_and_long_quiet(spark):
     got = {r["station_id"]: r["last_time"] for r in
            quality.silent_stations(readings_df(spark, rows), reg).collect()}
     assert set(got) == {"A", "C"} and got["C"] is None
+
+
+@pytest.mark.parametrize("lookback", [None, 0, 1, 10_000])
+def test_previous_snapshot_lookup_is_exact_for_any_lookback(spark, lookback):
+    rows = [reading("A", pm=20.0, batch=100), reading("A", pm=40.0, batch=5000),
+            reading("B", name="B", pm=10.0, batch=100), reading("A", pm=30.0, batch=9000),
+            reading("B", name="B", pm=30.0, batch=9000), reading("C", name="C", pm=5.0, batch=9000)]
+    snaps = snapshots.station_batch_averages(readings_df(spark, rows))
+    got = {r["station_id"]: (r["trend_percentage"], r["trend"]) for r in
+           views.station_view(snaps, lookback=lookback).collect()}
+    assert got == {"A": (-25.0, "down"), "B": (200.0, "up"), "C": (None, None)}
