@@ -15,6 +15,19 @@ def round_tenths(x: Column | str) -> Column:
     return F.floor(x * F.lit(10.0) + F.lit(0.5)) / F.lit(10.0)
 
 
+# Lower bounds the dashboard applied before display, per pollutant. Off by
+# default: they would alter real measurements.
+DISPLAY_MINIMUMS = {"pm25": 5.0, "co2": 350.0, "o3": 20.0}
+
+
+def display_rounding(x: Column | str, minimum: float | None = None) -> Column:
+    """Round to one decimal after an optional lower bound; null stays null."""
+    x = F.col(x) if isinstance(x, str) else x
+    if minimum is not None:
+        x = F.when(x.isNull(), F.lit(None).cast("double")).otherwise(F.greatest(x, F.lit(float(minimum))))
+    return round_tenths(x)
+
+
 def percent_change(current: Column, previous: Column) -> Column:
     """``(current - previous) / previous * 100``; null for a null or zero previous."""
     return F.try_divide(current - previous, F.when(previous != 0, previous)) * F.lit(100.0)

@@ -48,3 +48,20 @@ def iso_label(ts: Column | str) -> Column:
 def report_label(ts: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` label used in reports."""
     return F.date_format(ts, WALL_CLOCK_FORMAT)
+
+
+def batch_label(ts: Column | str) -> Column:
+    """``yyyyMMdd_HHmmss`` label, as used for versioned output names."""
+    return F.date_format(ts, "yyyyMMdd_HHmmss")
+
+
+def time_labels(ts: Column | str, prefix: str = "") -> list[Column]:
+    """The labels a timestamp is shown with: hour, ISO, report text, batch name and epoch seconds."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return [
+        hour_label(ts).alias(f"{prefix}hour_label"),
+        iso_label(ts).alias(f"{prefix}iso"),
+        report_label(ts).alias(f"{prefix}report_time"),
+        batch_label(ts).alias(f"{prefix}batch_label"),
+        F.unix_seconds(ts).alias(f"{prefix}epoch_seconds"),
+    ]

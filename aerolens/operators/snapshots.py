@@ -165,3 +165,40 @@ t AS (SELECT batch_id AS snapshot_id, count(*) AS readings,
 SELECT a.snapshot_id, readings, stations, alerting, oldest_time, newest_time
 FROM a JOIN t USING (snapshot_id)
 """
+
+
+# --- stored snapshot tables ---------------------------------------------------
+
+def latest_snapshot(snapshots: DataFrame) -> DataFrame:
+    """Rows of the greatest ``snapshot_id`` of a stored snapshot table, every part read.
+
+    The comparison with a scalar subquery reaches the scan, so a table
+    partitioned by ``snapshot_id`` reads one partition.
+    """
+    return snapshots.filter(F.col("snapshot_id") == latest_batch_id(snapshots, "snapshot_id"))
+
+
+def latest_alert_snapshot(alerts: DataFrame, snapshot_id: int | None = None) -> DataFrame:
+    """Alert rows of a stored alerts table: the newest snapshot holding any, or a chosen one.
+
+    A cycle without alerts writes no alert rows, so by default the newest
+    alerts stay visible after clean cycles.
+    """
+    if snapshot_id is None:
+        return latest_snapshot(alerts)
+    return alerts.filter(F.col("snapshot_id") == F.lit(int(snapshot_id)))
+
+
+def distinct_cities(snapshot_rows: DataFrame) -> DataFrame:
+    """Distinct cities of snapshot rows; empty when the rows have no city column."""
+    if "city" not in snapshot_rows.columns:
+        return snapshot_rows.sparkSession.createDataFrame([], "city string")
+    return snapshot_rows.select("city").distinct()
+
+
+def stored_snapshot_counts(averages: DataFrame, alerts: DataFrame) -> DataFrame:
+    """One row: snapshots in the averages table and snapshots in the alerts table."""
+    processed = averages.select(F.count_distinct("snapshot_id")).scalar()
+    alerting = alerts.select(F.count_distinct("snapshot_id")).scalar()
+    return averages.sparkSession.range(1).select(
+        processed.alias("processed_files"), alerting.alias("alert_files"))

@@ -15,13 +15,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolens.functions.pollutants import ALERT_LIMITS
 from aerolens.operators.cleaning import timed_readings
 from aerolens.operators.timeseries import missing_hour_interpolation
+from aerolens.session import cut_lineage
 
 LAGS = (1, 2, 3, 6, 24)
 FEATURES = [f"lag{k}" for k in LAGS] + ["hour_sin", "hour_cos", "station_level"]
@@ -63,15 +63,13 @@ def hourly_features(readings: DataFrame) -> DataFrame:
 
 
 def _assembled(features: DataFrame) -> DataFrame:
-    """Feature vectors, persisted: iterative fits pass over them many times.
+    """Feature vectors, checkpointed: iterative fits pass over them many times.
 
-    Persisting (memory, spilling to disk) keeps each iteration from re-running
-    the aggregation and window lineage; a lost executor's blocks are rebuilt
-    from that lineage.
+    The checkpoint in the shared folder keeps each iteration from re-running
+    the aggregation and window lineage, and survives the loss of an executor.
     """
     ready = features.na.drop(subset=FEATURES)
-    out = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(ready)
-    return out.persist(StorageLevel.MEMORY_AND_DISK)
+    return cut_lineage(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(ready))
 
 
 def _split_by_time(rows: DataFrame, holdout_hours: int):
@@ -147,7 +145,7 @@ def station_profile_clusters(readings: DataFrame, k: int = 4, seed: int = 7) ->
         "station_id", "mean_pm25",
         *[F.coalesce(F.col(h), F.col("mean_pm25")).alias(f"h{h}") for h in hours])
     vec = VectorAssembler(inputCols=[f"h{h}" for h in hours], outputCol="raw").transform(filled)
-    vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
+    vec = cut_lineage(vec)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True,
                             withStd=True).fit(vec).transform(vec)
     k_eff = max(1, min(k, scaled.count()))

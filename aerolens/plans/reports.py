@@ -25,6 +25,15 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 BOM = "﻿"
 
 
+def annotate_report(df: DataFrame, system: str = DEFAULT_SYSTEM, at=None) -> DataFrame:
+    """Add ``data_relatorio`` (report time as text) and ``sistema`` (a constant label)."""
+    clock = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return df.withColumns({
+        "data_relatorio": report_label(F.lit(clock).cast("timestamp")),
+        "sistema": F.lit(system),
+    })
+
+
 def report_rows(readings: DataFrame, at=None, system: str = DEFAULT_SYSTEM,
                 report_time=None) -> DataFrame:
     """Latest snapshot station means with the run clock, report time text and system label.

@@ -64,3 +64,17 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/aerolens/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialize ``df`` in the shared checkpoint folder and return it with no lineage.
+
+    Iterative work (model fitting) then restarts from the saved blocks when
+    an executor is lost, instead of re-running the plan that built them.
+    Without a checkpoint folder the rows are persisted (memory, then disk).
+    """
+    from pyspark import StorageLevel
+
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -98,3 +98,19 @@ def test_trend_labels_on_successive_means(spark):
     got = [(r[0], r[1]) for r in df.select(
         round_tenths(pct), change_label(pct, 5.0, "up", "down")).collect()]
     assert got == [(None, None), (50.0, "up"), (0.0, "stable"), (-50.0, "down"), (None, None)]
+
+
+def test_display_rounding_with_lower_bound(spark):
+    from aerolens.functions.numeric import display_rounding
+    df = spark.createDataFrame([(3.0,), (7.25,), (None,)], "x double")
+    assert [r[0] for r in df.select(display_rounding("x", 5.0)).collect()] == [5.0, 7.3, None]
+
+
+def test_time_labels(spark):
+    import datetime as dt
+    from aerolens.functions.timefmt import time_labels
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 2, 7, 5, 9),)], "ts timestamp")
+    r = df.select(*time_labels("ts")).first()
+    assert (r["hour_label"], r["iso"], r["report_time"], r["batch_label"]) == (
+        "07:05", "2026-03-02T07:05:09", "2026-03-02 07:05:09", "20260302_070509")
+    assert r["epoch_seconds"] == 1772435109

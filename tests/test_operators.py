@@ -233,3 +233,17 @@ def test_previous_snapshot_lookup_is_exact_for_any_lookback(spark, lookback):
     got = {r["station_id"]: (r["trend_percentage"], r["trend"]) for r in
            views.station_view(snaps, lookback=lookback).collect()}
     assert got == {"A": (-25.0, "down"), "B": (200.0, "up"), "C": (None, None)}
+
+
+def test_stored_snapshot_helpers(spark):
+    rows = [reading("A", pm=80.0, batch=1), reading("A", pm=10.0, batch=2), reading("B", name="B", city="X", batch=2)]
+    snaps = snapshots.station_batch_averages(readings_df(spark, rows))
+    alerts = snapshots.threshold_alerts(snaps)
+    assert {r["snapshot_id"] for r in snapshots.latest_snapshot(snaps).collect()} == {2}
+    assert [r["snapshot_id"] for r in snapshots.latest_alert_snapshot(alerts).collect()] == [1]
+    assert snapshots.latest_alert_snapshot(alerts, 2).count() == 0
+    assert sorted(r["city"] for r in snapshots.distinct_cities(snapshots.latest_snapshot(snaps)).collect()) == [
+        "Cidade", "X"]
+    assert snapshots.distinct_cities(snaps.drop("city")).count() == 0
+    c = snapshots.stored_snapshot_counts(snaps, alerts).first()
+    assert (c["processed_files"], c["alert_files"]) == (2, 1)
