@@ -182,29 +182,56 @@ def silent_stations(readings: DataFrame, stations: DataFrame, quiet_hours: int =
     )
 
 
-def station_latest_reading(readings: DataFrame) -> DataFrame:
-    """Each station's most recent measurement by measurement time.
+LATEST_STATS = ["n", "s_co2", "c_co2", "s_pm", "c_pm", "s_o3", "c_o3"]
+
+
+def latest_instant_stats(timed: DataFrame) -> DataFrame:
+    """Per station: its greatest event time ``t`` and row count and sums at that instant.
 
-    Two aggregations, both partially aggregated: readings fold into one row
-    per station and instant, then ``max_by`` keeps the latest instant.
+    Two aggregations, both partially aggregated: rows fold into one row per
+    station and instant, then ``max_by`` keeps the latest instant, so a hot
+    station never lands whole in one task.
     """
-    per_instant = timed_readings(readings).groupBy("station_id", "t").agg(
+    per_instant = timed.groupBy("station_id", "t").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("co2").alias("s_co2"), F.count("co2").alias("c_co2"),
         F.sum("pm2_5").alias("s_pm"), F.count("pm2_5").alias("c_pm"),
         F.sum("o3").alias("s_o3"), F.count("o3").alias("c_o3"),
     )
     latest = per_instant.groupBy("station_id").agg(
-        F.max("t").alias("last_time"),
-        F.max_by(F.struct("n", "s_co2", "c_co2", "s_pm", "c_pm", "s_o3", "c_o3"), "t").alias("v"))
-    return latest.select(
-        "station_id", "last_time", F.col("v.n").alias("rows_at_last"),
-        (F.col("v.s_co2") / F.col("v.c_co2")).alias("co2"),
-        (F.col("v.s_pm") / F.col("v.c_pm")).alias("pm2_5"),
-        (F.col("v.s_o3") / F.col("v.c_o3")).alias("o3"),
+        F.max("t").alias("last_time"), F.max_by(F.struct(*LATEST_STATS), "t").alias("v"))
+    return latest.select("station_id", "last_time", *[F.col(f"v.{c}").alias(c) for c in LATEST_STATS])
+
+
+def merge_latest_stats(previous: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Combine two latest-instant tables: a newer instant wins, equal instants add up.
+
+    Each station has at most one row on each side, so the window holds two rows.
+    """
+    both = previous.select("station_id", "last_time", *LATEST_STATS).unionByName(
+        fresh.select("station_id", "last_time", *LATEST_STATS))
+    newest = F.max("last_time").over(Window.partitionBy("station_id"))
+    kept = both.withColumn("_newest", newest).filter(F.col("last_time") == F.col("_newest"))
+    return kept.groupBy("station_id", "last_time").agg(*[F.sum(c).alias(c) for c in LATEST_STATS])
+
+
+def latest_stats_view(stats: DataFrame) -> DataFrame:
+    """Latest-instant statistics as rows: count and means of the rows at the last time."""
+    def mean(s, c):
+        return F.col(s) / F.when(F.col(c) > 0, F.col(c))
+
+    return stats.select(
+        "station_id", "last_time", F.col("n").cast("long").alias("rows_at_last"),
+        mean("s_co2", "c_co2").alias("co2"), mean("s_pm", "c_pm").alias("pm2_5"),
+        mean("s_o3", "c_o3").alias("o3"),
     )
 
 
+def station_latest_reading(readings: DataFrame) -> DataFrame:
+    """Each station's most recent measurement by measurement time, with the rows at that time."""
+    return latest_stats_view(latest_instant_stats(timed_readings(readings)))
+
+
 REPEATED_READINGS_SQL = f"""
 SELECT {READINGS_SELECT_SQL}, count(*) AS copies FROM readings GROUP BY ALL HAVING count(*) > 1
 """
