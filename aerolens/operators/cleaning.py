@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aerolens.functions.pollutants import nan_to_null
 from aerolens.functions.timefmt import event_time
-from aerolens.schema import POLLUTANTS, READINGS_COLUMNS
+from aerolens.schema import POLLUTANTS
 
 
 def parse_event_time(readings: DataFrame, source: str = "reading_time",
@@ -53,5 +53,3 @@ SELECT file_name, file_time, batch_id, reading_time, station_id, station_name, c
        CASE WHEN isnan(o3) THEN NULL ELSE o3 END AS o3
 FROM readings
 """
-
-__all__ = ["parse_event_time", "clean_pollutants", "timed_readings", "READINGS_COLUMNS"]

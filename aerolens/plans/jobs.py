@@ -104,11 +104,14 @@ def batch_snapshot_backfill(readings: DataFrame, output_root: str, at=None) -> D
         readings.select(F.col("batch_id").alias("snapshot_id")).distinct(), "snapshot_id", "left_semi")
     alerts = written.filter(is_alert())
     if path_exists(spark, alert_path):
-        # Snapshot ids are one per landing tick: a small, bounded list on the driver.
-        before = {r[0] for r in _read_snapshots(spark, alert_path).select("snapshot_id").distinct().collect()}
-        now = {r[0] for r in alerts.select("snapshot_id").distinct().collect()}
-        processed = {r[0] for r in written.select("snapshot_id").distinct().collect()}
-        _clear_partitions(written, alert_path, "snapshot_id", sorted((before & processed) - now))
+        # Alert partitions of snapshots recomputed in this run that no longer breach.
+        ids = ["snapshot_id"]
+        stale = (
+            _read_snapshots(spark, alert_path).select(*ids).distinct()
+            .join(written.select(*ids).distinct(), ids, "left_semi")
+            .join(alerts.select(*ids).distinct(), ids, "left_anti")
+        )
+        _clear_partitions(written, alert_path, "snapshot_id", sorted(r[0] for r in stale.collect()))
     _replace_partitions(alerts, alert_path, "snapshot_id", cluster=True)
     return written.select(*SNAPSHOT_COLUMNS)
 
