@@ -32,6 +32,7 @@ def stream_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_city_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream: one-minute city window means appended as windows close."""
     root = run_dir(spark, "stream_city_windows")
     q = jobs.append_parquet(jobs.city_windows(readings_stream(spark, data_dir)),
                             f"{root}/out", f"{root}/chk")
@@ -41,6 +42,7 @@ def stream_city_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_station_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream: hourly station means with a ten-minute watermark."""
     root = run_dir(spark, "stream_hourly_station_averages")
     q = jobs.append_parquet(jobs.hourly_station_windows(readings_stream(spark, data_dir)),
                             f"{root}/out", f"{root}/chk")
@@ -50,6 +52,7 @@ def stream_hourly_station_averages(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream: readings without exact repeats, state bounded by a watermark."""
     root = run_dir(spark, "stream_dedup_readings")
     q = jobs.append_parquet(jobs.dedup_readings(readings_stream(spark, data_dir)),
                             f"{root}/out", f"{root}/chk")
@@ -58,6 +61,7 @@ def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alert_counts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream: running count of alert windows per city."""
     root = run_dir(spark, "stream_alert_counts_by_city")
     q = jobs.start_alert_counts_by_city(readings_stream(spark, data_dir), f"{root}/out", f"{root}/chk")
     jobs.drain(q)
@@ -65,6 +69,7 @@ def stream_alert_counts_by_city(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_latest_station_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream: a table holding each station's most recent measurement."""
     root = run_dir(spark, "stream_latest_station_state")
     q = jobs.start_latest_station_state(readings_stream(spark, data_dir), f"{root}/out", f"{root}/chk")
     jobs.drain(q)
@@ -72,6 +77,7 @@ def stream_latest_station_state(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_legacy_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream: legacy CSV lines parsed as they land, with quarantine."""
     from aerolens.operators.legacy_csv import TYPED_COLUMNS
 
     root = run_dir(spark, "stream_legacy_csv_ingest")
