@@ -15,12 +15,17 @@ from aerolens.streaming import jobs
 from aerolens.streaming.sources import landing_lines_stream, readings_stream
 
 
+def _read_sink(spark: SparkSession, stream: DataFrame, path: str) -> DataFrame:
+    """Read an append sink's table back with the stream's schema, so an empty table reads too."""
+    return spark.read.schema(stream.schema).parquet(path).select(*stream.columns)
+
+
 def stream_station_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The averages query of the station window job (see ``jobs.start_window_job``)."""
     root = run_dir(spark, "stream_station_windows")
     windows = jobs.station_windows(readings_stream(spark, data_dir))
     jobs.drain(jobs.append_parquet(windows, f"{root}/out/averages", f"{root}/chk/averages"))
-    return spark.read.parquet(f"{root}/out/averages").select(*jobs.WINDOW_OUTPUT)
+    return _read_sink(spark, windows, f"{root}/out/averages")
 
 
 def stream_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,36 +33,31 @@ def stream_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "stream_window_alerts")
     alerts = jobs.window_alerts(jobs.station_windows(readings_stream(spark, data_dir)))
     jobs.drain(jobs.append_parquet(alerts, f"{root}/out/alerts", f"{root}/chk/alerts"))
-    return spark.read.parquet(f"{root}/out/alerts").select(*jobs.WINDOW_OUTPUT)
+    return _read_sink(spark, alerts, f"{root}/out/alerts")
 
 
 def stream_city_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream: one-minute city window means appended as windows close."""
     root = run_dir(spark, "stream_city_windows")
-    q = jobs.append_parquet(jobs.city_windows(readings_stream(spark, data_dir)),
-                            f"{root}/out", f"{root}/chk")
-    jobs.drain(q)
-    return spark.read.parquet(f"{root}/out").select(
-        "window", "city", "readings", "avg_co2", "avg_pm25", "avg_o3")
+    windows = jobs.city_windows(readings_stream(spark, data_dir))
+    jobs.drain(jobs.append_parquet(windows, f"{root}/out", f"{root}/chk"))
+    return _read_sink(spark, windows, f"{root}/out")
 
 
 def stream_hourly_station_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream: hourly station means with a ten-minute watermark."""
     root = run_dir(spark, "stream_hourly_station_averages")
-    q = jobs.append_parquet(jobs.hourly_station_windows(readings_stream(spark, data_dir)),
-                            f"{root}/out", f"{root}/chk")
-    jobs.drain(q)
-    return spark.read.parquet(f"{root}/out").select(
-        "window", "station_id", "readings", "avg_co2", "avg_pm25", "avg_o3")
+    windows = jobs.hourly_station_windows(readings_stream(spark, data_dir))
+    jobs.drain(jobs.append_parquet(windows, f"{root}/out", f"{root}/chk"))
+    return _read_sink(spark, windows, f"{root}/out")
 
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream: readings without exact repeats, state bounded by a watermark."""
     root = run_dir(spark, "stream_dedup_readings")
-    q = jobs.append_parquet(jobs.dedup_readings(readings_stream(spark, data_dir)),
-                            f"{root}/out", f"{root}/chk")
-    jobs.drain(q)
-    return spark.read.parquet(f"{root}/out")
+    rows = jobs.dedup_readings(readings_stream(spark, data_dir))
+    jobs.drain(jobs.append_parquet(rows, f"{root}/out", f"{root}/chk"))
+    return _read_sink(spark, rows, f"{root}/out")
 
 
 def stream_alert_counts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +78,15 @@ def stream_latest_station_state(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_legacy_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream: legacy CSV lines parsed as they land, with quarantine."""
-    from aerolens.operators.legacy_csv import TYPED_COLUMNS
+    from aerolens.operators.legacy_csv import TYPED_COLUMNS, parse_landing_lines
+    from aerolens.schema import LANDING_LINES_SCHEMA
+    from aerolens.sources.storage import path_exists
 
     root = run_dir(spark, "stream_legacy_csv_ingest")
     q = jobs.start_legacy_csv_ingest(landing_lines_stream(spark, data_dir), f"{root}/out", f"{root}/chk")
     jobs.drain(q)
-    return spark.read.parquet(f"{root}/out/typed").select(*TYPED_COLUMNS)
+    typed = spark.read.parquet(f"{root}/out/typed") if path_exists(spark, f"{root}/out/typed") else None
+    if typed is None:
+        return spark.createDataFrame([], parse_landing_lines(
+            spark.createDataFrame([], LANDING_LINES_SCHEMA))[0].schema)
+    return typed.select(*TYPED_COLUMNS)
