@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Readings carry their measurement time as local wall-clock text in this layout.
 WALL_CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# The same layout as a pattern over the trimmed text.
+WALL_CLOCK_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 # Gateways write local time at UTC-03:00 with no zone; adding this many seconds
 # gives the UTC instant.
@@ -19,9 +21,14 @@ def event_time(text: Column | str) -> Column:
     Leading and trailing blanks are ignored. Junk such as ``n/a`` or an
     impossible date gives null instead of failing the query. The value is the
     wall-clock time itself, read in the session zone (UTC), with no shift.
+
+    Only text of exactly the ``yyyy-MM-dd HH:mm:ss`` shape is cast; the cast
+    then rejects impossible dates and times. This is as strict as parsing
+    with the pattern and markedly cheaper on every reading.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.try_to_timestamp(F.trim(text), F.lit(WALL_CLOCK_FORMAT))
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(WALL_CLOCK_SHAPE), trimmed.try_cast("timestamp"))
 
 
 def wall_clock_epoch(ts: Column | str) -> Column:
