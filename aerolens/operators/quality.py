@@ -188,19 +188,20 @@ LATEST_STATS = ["n", "s_co2", "c_co2", "s_pm", "c_pm", "s_o3", "c_o3"]
 def latest_instant_stats(timed: DataFrame) -> DataFrame:
     """Per station: its greatest event time ``t`` and row count and sums at that instant.
 
-    Two aggregations, both partially aggregated: rows fold into one row per
-    station and instant, then ``max_by`` keeps the latest instant, so a hot
-    station never lands whole in one task.
+    ``rank() == 1`` over each station's rows, newest first, lets Spark keep
+    only the rows at each partition's newest instant before the shuffle (a
+    partial window group limit), so the exchange carries a few rows per
+    station and partition however hot the station is.
     """
-    per_instant = timed.groupBy("station_id", "t").agg(
+    newest = Window.partitionBy("station_id").orderBy(F.col("t").desc())
+    at_last = timed.withColumn("_rank", F.rank().over(newest)).filter(F.col("_rank") == 1)
+    return at_last.groupBy("station_id").agg(
+        F.max("t").alias("last_time"),
         F.count(F.lit(1)).alias("n"),
         F.sum("co2").alias("s_co2"), F.count("co2").alias("c_co2"),
         F.sum("pm2_5").alias("s_pm"), F.count("pm2_5").alias("c_pm"),
         F.sum("o3").alias("s_o3"), F.count("o3").alias("c_o3"),
     )
-    latest = per_instant.groupBy("station_id").agg(
-        F.max("t").alias("last_time"), F.max_by(F.struct(*LATEST_STATS), "t").alias("v"))
-    return latest.select("station_id", "last_time", *[F.col(f"v.{c}").alias(c) for c in LATEST_STATS])
 
 
 def merge_latest_stats(previous: DataFrame, fresh: DataFrame) -> DataFrame:
