@@ -53,7 +53,8 @@ def approx_heavy_stations(readings: DataFrame, min_share: float = 0.015) -> Data
     that must.
     """
     counts = readings.groupBy("station_id").agg(F.count(F.lit(1)).alias("rows_estimate"))
-    total = readings.select(F.count(F.lit(1))).scalar()
+    # The total comes from the per-station counts (null id included), not a second scan.
+    total = counts.select(F.sum("rows_estimate")).scalar()
     return counts.filter(
         F.col("station_id").isNotNull() & (F.col("rows_estimate") >= total * F.lit(min_share))
     )
