@@ -46,14 +46,15 @@ def approx_pm25_quantiles_by_city(readings: DataFrame, accuracy: int = 10000) ->
 def approx_heavy_stations(readings: DataFrame, min_share: float = 0.015) -> DataFrame:
     """Stations sending at least ``min_share`` of all readings, with their row counts.
 
-    Counting per station is one pass with map-side combining: each partition
-    ships one row per station it saw, so the shuffle is bounded by stations,
-    not readings, and the counts are exact (zero estimation error). The
+    Counting per station is one aggregation with map-side combining: each
+    partition ships one row per station it saw, so the shuffle is bounded by
+    stations, not readings, and the counts are exact (zero estimation error). The
     default share sits between the 1 % that must not be reported and the 2 %
     that must.
     """
     counts = readings.groupBy("station_id").agg(F.count(F.lit(1)).alias("rows_estimate"))
-    # The total comes from the per-station counts (null id included), not a second scan.
+    # The total is the sum of the per-station counts (null id included): a small
+    # job over the station_id column alone, evaluated once as a scalar subquery.
     total = counts.select(F.sum("rows_estimate")).scalar()
     return counts.filter(
         F.col("station_id").isNotNull() & (F.col("rows_estimate") >= total * F.lit(min_share))
