@@ -23,3 +23,19 @@ def json_keyed(df: DataFrame, key: str, column: str = "payload") -> DataFrame:
     folded = df.filter(F.col(key).isNotNull()).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col(key), F.struct(*members)))).alias("m"))
     return folded.select(F.coalesce(F.to_json("m", JSON_OPTIONS), F.lit("{}")).alias(column))
+
+
+def json_grouped(df: DataFrame, key: str, order_by: str, column: str = "payload") -> DataFrame:
+    """Fold a small result into one JSON object mapping each ``key`` to a list of its rows.
+
+    Lists are ordered by ``order_by`` (the ranking's ``position``), giving
+    payloads such as ``{"best": [...], "worst": [...]}``. Like ``json_keyed``,
+    use it on bounded results only.
+    """
+    members = [c for c in df.columns if c != key]
+    per_key = df.filter(F.col(key).isNotNull()).groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(order_by).alias("_o"), F.struct(*members).alias("_v"))))
+        .alias("_rows"))
+    entries = per_key.select(F.struct(F.col(key), F.transform("_rows", lambda r: r["_v"])).alias("e"))
+    folded = entries.agg(F.map_from_entries(F.collect_list("e")).alias("m"))
+    return folded.select(F.coalesce(F.to_json("m", JSON_OPTIONS), F.lit("{}")).alias(column))

@@ -91,3 +91,18 @@ def test_csv_stream_pipeline(spark, tmp_dir):
     starts = sorted(str(r["window"]["start"])[-8:] for r in spark.read.parquet(f"{tmp_dir}/o/averages").collect())
     alerts = [str(r["window"]["start"])[-8:] for r in spark.read.parquet(f"{tmp_dir}/o/alerts").collect()]
     assert starts == ["00:00:00", "00:01:00"] and alerts == ["00:00:00"]
+
+
+def test_ranking_and_goals_payloads(spark):
+    from aerolens.functions.records import json_grouped, json_keyed
+    from aerolens.operators.cities import city_ranking
+
+    df = read_readings(spark, data_dir("sf0.001"))
+    ranking = city_ranking(df)
+    payload = json.loads(json_grouped(ranking, "side", "position").first()["payload"])
+    rows = {(r["side"], r["position"]): r["city"] for r in ranking.collect()}
+    assert set(payload) == {"best", "worst"}
+    for side, items in payload.items():
+        assert [i["city"] for i in items] == [rows[(side, p)] for p in range(1, len(items) + 1)]
+    goals = json.loads(json_keyed(views.environmental_goals(df), "pollutant").first()["payload"])
+    assert set(goals) == {"pm25", "co2", "o3"} and goals["co2"]["target"] == 350
