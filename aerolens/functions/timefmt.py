@@ -72,3 +72,16 @@ def time_labels(ts: Column | str, prefix: str = "") -> list[Column]:
         batch_label(ts).alias(f"{prefix}batch_label"),
         F.unix_seconds(ts).alias(f"{prefix}epoch_seconds"),
     ]
+
+
+def utc_clock(at=None):
+    """A run clock as an aware UTC datetime: ``at`` (naive values read as UTC) or now.
+
+    Spark reads a naive datetime literal in the Python process's local zone,
+    so clocks are made explicit before they become literals.
+    """
+    import datetime as dt
+
+    if at is None:
+        return dt.datetime.now(dt.timezone.utc)
+    return at if at.tzinfo is not None else at.replace(tzinfo=dt.timezone.utc)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolens.functions.pollutants import nan_to_null
+from aerolens.functions.timefmt import utc_clock
 
 CSV_POLLUTANTS = ("CO2", "PM2_5", "O3")
 
@@ -19,5 +20,5 @@ def cast_pollutants(df: DataFrame, columns=CSV_POLLUTANTS) -> DataFrame:
 
 def stamp_processing_time(df: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     """Add ``processing_time``: the given clock, or the query's (or micro-batch's) clock."""
-    clock = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
+    clock = F.lit(utc_clock(at)).cast("timestamp") if at is not None else F.current_timestamp()
     return df.withColumn("processing_time", clock)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolens.functions.pollutants import nan_to_null
-from aerolens.functions.timefmt import event_time
+from aerolens.functions.timefmt import event_time, utc_clock
 from aerolens.operators.legacy_csv import TYPED_COLUMNS, parse_landing_lines
 from aerolens.operators.snapshots import is_alert, station_batch_averages
 from aerolens.schema import POLLUTANTS, READINGS_COLUMNS, STATION_KEYS
@@ -32,10 +32,8 @@ def _read_snapshots(spark, path: str) -> DataFrame:
 
 
 def _clock(at) -> dt.datetime:
-    """The run's clock: the given instant, or now (UTC), fixed once per run."""
-    if at is None:
-        return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return at
+    """The run's clock: the given instant (naive read as UTC), or now, fixed once per run."""
+    return utc_clock(at)
 
 
 def _replace_partitions(df: DataFrame, path: str, column: str, cluster: bool = False) -> None:

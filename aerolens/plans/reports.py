@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.functions.timefmt import report_label
+from aerolens.functions.timefmt import report_label, utc_clock
 from aerolens.operators.snapshots import latest_station_rows
 from aerolens.schema import STATION_KEYS
 
@@ -27,7 +25,7 @@ BOM = "﻿"
 
 def annotate_report(df: DataFrame, system: str = DEFAULT_SYSTEM, at=None) -> DataFrame:
     """Add ``data_relatorio`` (report time as text) and ``sistema`` (a constant label)."""
-    clock = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    clock = utc_clock(at)
     return df.withColumns({
         "data_relatorio": report_label(F.lit(clock).cast("timestamp")),
         "sistema": F.lit(system),
@@ -41,9 +39,9 @@ def report_rows(readings: DataFrame, at=None, system: str = DEFAULT_SYSTEM,
     ``at`` is the run's clock (``processing_time``); ``report_time``, shown as
     ``data_relatorio`` text, defaults to the same instant.
     """
-    clock = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    clock = utc_clock(at)
     stamp = F.lit(clock).cast("timestamp")
-    shown = F.lit(report_time or clock).cast("timestamp")
+    shown = F.lit(utc_clock(report_time) if report_time else clock).cast("timestamp")
     return latest_station_rows(readings).select(
         *STATION_KEYS, "avg_CO2", "avg_PM2_5", "avg_O3",
         stamp.alias("processing_time"),
