@@ -350,3 +350,22 @@ SELECT city, CAST(t AS DATE) AS day, count(*) AS readings,
        corr(c_pm, c_co2) AS pm25_co2, corr(c_pm, c_o3) AS pm25_o3
 FROM r GROUP BY ALL
 """
+
+
+def diurnal_profile(readings: DataFrame) -> DataFrame:
+    """Per city and hour of day (0-23): reading count and mean of each pollutant.
+
+    The daily cycle of each city, measured rather than assumed. One partial
+    aggregation; at most 24 rows per city.
+    """
+    timed = timed_readings(readings, need_station=False, need_city=True)
+    return timed.groupBy("city", F.hour("t").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("readings"), *_means(names=(("pm25", "pm2_5"), ("co2", "co2"), ("o3", "o3"))))
+
+
+DIURNAL_PROFILE_SQL = f"""
+WITH r AS (SELECT * FROM ({TIMED_SQL}) WHERE t IS NOT NULL AND city IS NOT NULL)
+SELECT city, CAST(hour(t) AS INTEGER) AS hour_of_day, count(*) AS readings,
+       avg(c_pm) AS avg_pm25, avg(c_co2) AS avg_co2, avg(c_o3) AS avg_o3
+FROM r GROUP BY ALL
+"""

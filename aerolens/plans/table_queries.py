@@ -371,3 +371,8 @@ def network_status(spark, data_dir):
 def pollutant_correlation_by_city(spark, data_dir):
     """Per city and day: correlation of PM2.5 with CO2 and O3."""
     return timeseries.pollutant_correlation_by_city(_r(spark, data_dir))
+
+
+def diurnal_profile(spark, data_dir):
+    """Per city and hour of day: reading count and pollutant means."""
+    return timeseries.diurnal_profile(_r(spark, data_dir))
