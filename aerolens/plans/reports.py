@@ -50,14 +50,16 @@ def report_rows(readings: DataFrame, at=None, system: str = DEFAULT_SYSTEM,
     )
 
 
-def write_csv_report(rows: DataFrame, path: str, single_file: bool = False) -> DataFrame:
-    """Write UTF-8 CSV with a header whose file starts with EF BB BF; return the rows read back.
+def write_csv_report(rows: DataFrame, path: str, single_file: bool = False,
+                     bom: bool = True) -> DataFrame:
+    """Write UTF-8 CSV with a header, by default starting with EF BB BF; return the rows read back.
 
     The mark is carried by the first header name, so every part file starts
-    with it; Spark's CSV reader drops it again on read.
+    with it (spreadsheet tools then detect UTF-8); Spark's CSV reader drops it
+    again on read.
     """
     first = rows.columns[0]
-    out = rows.withColumnRenamed(first, BOM + first)
+    out = rows.withColumnRenamed(first, BOM + first) if bom else rows
     if single_file:
         out = out.coalesce(1)
     (out.write.mode("overwrite").option("header", True)

@@ -106,3 +106,24 @@ def test_ranking_and_goals_payloads(spark):
         assert [i["city"] for i in items] == [rows[(side, p)] for p in range(1, len(items) + 1)]
     goals = json.loads(json_keyed(views.environmental_goals(df), "pollutant").first()["payload"])
     assert set(goals) == {"pm25", "co2", "o3"} and goals["co2"]["target"] == 350
+
+
+def test_station_csv_binds_columns_by_header_name(spark, tmp_dir):
+    from aerolens.sources.files import read_station_csv
+
+    os.makedirs(f"{tmp_dir}/csv")
+    # Made-up file whose columns come in another order than usual.
+    with open(f"{tmp_dir}/csv/r.csv", "w", encoding="utf-8") as fh:
+        fh.write("station_id,timestamp,PM2_5,CO2,O3,station_name,latitude,longitude,city\n")
+        fh.write("ST1,2026-03-02 10:00:00,20.5,400,30,Estação,-1.0,-2.0,Cidade\n")
+    r = read_station_csv(spark, f"{tmp_dir}/csv").first()
+    assert (r["station_id"], r["PM2_5"], r["CO2"], r["O3"], r["city"]) == ("ST1", 20.5, 400.0, 30.0, "Cidade")
+
+
+def test_csv_report_without_mark(spark, tmp_dir):
+    from aerolens.plans.reports import report_rows, write_csv_report
+
+    rows = report_rows(readings_df(spark, [reading("A", pm=20.0)]), AT)
+    back = write_csv_report(rows, f"{tmp_dir}/plain", single_file=True, bom=False)
+    raw = open(glob.glob(f"{tmp_dir}/plain/*.csv")[0], "rb").read()
+    assert raw.startswith(b"station_id,") and back.count() == 1
