@@ -56,15 +56,25 @@ def _number(record: Column, name: str) -> Column:
 def parse_landing_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split landed lines into (typed readings, quarantined lines).
 
-    Empty lines are skipped. A data line whose field count differs from its
-    header's goes to quarantine with reason ``field_count``; a data line whose
-    file has no header line goes there with reason ``no_header``.
+    Line 1 of each file is its header. Empty lines are skipped. A data line
+    whose field count differs from its header's goes to quarantine with
+    reason ``field_count``; a data line whose file has no header line goes
+    there with reason ``no_header``.
+    """
+    return parse_lines(lines, F.col("line_no") == 1)
+
+
+def parse_lines(lines: DataFrame, is_header: Column) -> tuple[DataFrame, DataFrame]:
+    """Parse CSV text lines (``file_name``, ``line_no``, ``line``) bound by each file's header.
+
+    ``is_header`` tells header lines from data lines; it may refer to
+    ``_text``, the line without byte-order mark and carriage return.
     """
     clean = lines.withColumn("_text", strip_line(F.col("line")))
-    headers = clean.filter(F.col("line_no") == 1).select(
+    headers = clean.filter(is_header).select(
         F.col("file_name").alias("_hfile"),
         F.transform(split_fields(F.col("_text")), lambda f: F.trim(f)).alias("_header"))
-    data = clean.filter((F.col("line_no") > 1) & (F.col("_text") != "")).withColumn(
+    data = clean.filter(~is_header & (F.col("_text") != "")).withColumn(
         "_fields", split_fields(F.col("_text")))
     joined = data.join(headers, data["file_name"] == headers["_hfile"], "left")
     no_header = F.col("_header").isNull()

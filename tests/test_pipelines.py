@@ -108,16 +108,23 @@ def test_ranking_and_goals_payloads(spark):
     assert set(goals) == {"pm25", "co2", "o3"} and goals["co2"]["target"] == 350
 
 
-def test_station_csv_binds_columns_by_header_name(spark, tmp_dir):
-    from aerolens.sources.files import read_station_csv
+def test_station_csv_header_order(spark, tmp_dir):
+    import pytest as _pytest
+    from aerolens.sources.files import read_station_csv, read_station_csv_by_header
 
     os.makedirs(f"{tmp_dir}/csv")
-    # Made-up file whose columns come in another order than usual.
-    with open(f"{tmp_dir}/csv/r.csv", "w", encoding="utf-8") as fh:
+    # Made-up files: one in the usual order, one with its columns reordered.
+    with open(f"{tmp_dir}/csv/a.csv", "w", encoding="utf-8") as fh:
+        fh.write(HEADER + "2026-03-02 10:00:00,ST1,Estação,-1.0,-2.0,Cidade,400,20.5,30\n")
+    with open(f"{tmp_dir}/csv/b.csv", "w", encoding="utf-8") as fh:
         fh.write("station_id,timestamp,PM2_5,CO2,O3,station_name,latitude,longitude,city\n")
-        fh.write("ST1,2026-03-02 10:00:00,20.5,400,30,Estação,-1.0,-2.0,Cidade\n")
-    r = read_station_csv(spark, f"{tmp_dir}/csv").first()
-    assert (r["station_id"], r["PM2_5"], r["CO2"], r["O3"], r["city"]) == ("ST1", 20.5, 400.0, 30.0, "Cidade")
+        fh.write("ST2,2026-03-02 10:05:00,60.5,410,31,\"Praça, Norte\",-1.5,-2.5,Cidade\n")
+    with _pytest.raises(Exception):
+        read_station_csv(spark, f"{tmp_dir}/csv").collect()
+    typed, quarantine = read_station_csv_by_header(spark, f"{tmp_dir}/csv")
+    got = {r["station_id"]: (r["pm2_5"], r["co2"], r["station_name"]) for r in typed.collect()}
+    assert got == {"ST1": (20.5, 400.0, "Estação"), "ST2": (60.5, 410.0, "Praça, Norte")}
+    assert quarantine.count() == 0
 
 
 def test_csv_report_without_mark(spark, tmp_dir):
