@@ -135,3 +135,15 @@ def test_json_report_keeps_nulls(spark, tmp_dir):
     line = open(glob.glob(f"{tmp_dir}/json/*.json")[0], encoding="utf-8").readline()
     assert json.loads(line)["avg_PM2_5"] is None and "avg_O3" in json.loads(line)
     assert back.count() == 1
+
+
+def test_backfill_tables_equal_the_snapshot_grain(spark, tmp_dir):
+    from aerolens.operators.snapshots import station_batch_averages, threshold_alerts
+
+    df = read_readings(spark, data_dir("sf0.001"))
+    out = jobs.batch_snapshot_backfill(df, tmp_dir, AT).drop("processing_time")
+    expected = station_batch_averages(df)
+    assert out.exceptAll(expected).count() == 0 and expected.exceptAll(out).count() == 0
+    alerts = spark.read.parquet(f"{tmp_dir}/alerts").drop("processing_time").select(*expected.columns)
+    want = threshold_alerts(expected)
+    assert alerts.exceptAll(want).count() == 0 and want.exceptAll(alerts).count() == 0
