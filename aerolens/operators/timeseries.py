@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aerolens.functions.aqi import who_compliance
 from aerolens.functions.goals import GOALS, goal_progress, goal_status, goals_frame
 from aerolens.functions.numeric import round_tenths
-from aerolens.functions.timefmt import hour_label, iso_label
+from aerolens.functions.timefmt import hour_label, iso_label, utc_clock
 from aerolens.operators.cleaning import timed_readings
 
 
@@ -59,7 +59,12 @@ def hourly_history(readings: DataFrame, as_of=None, hours: int = 24) -> DataFram
     """
     timed = timed_readings(readings, need_station=False)
     spark = readings.sparkSession
-    stop = F.lit(as_of).cast("timestamp") if as_of is not None else timed.select(F.max("t")).scalar()
+    if as_of is None:
+        stop = timed.select(F.max("t")).scalar()
+    elif isinstance(as_of, str):
+        stop = F.lit(as_of).cast("timestamp")
+    else:
+        stop = F.lit(utc_clock(as_of)).cast("timestamp")
     last_hour = F.date_trunc("hour", stop)
     grid = spark.range(hours).select(
         (last_hour - F.make_interval(hours=F.lit(hours - 1) - F.col("id").cast("int"))).alias("hour"))

@@ -247,3 +247,14 @@ def test_stored_snapshot_helpers(spark):
     assert snapshots.distinct_cities(snaps.drop("city")).count() == 0
     c = snapshots.stored_snapshot_counts(snaps, alerts).first()
     assert (c["processed_files"], c["alert_files"]) == (2, 1)
+
+
+def test_hourly_history_as_of_ignores_later_readings(spark):
+    import datetime as dt
+
+    rows = [reading(t="2026-03-02 10:15:00", pm=10.0), reading(t="2026-03-02 10:45:00", pm=30.0),
+            reading(t="2026-03-02 12:30:00", pm=99.0)]
+    df = readings_df(spark, rows)
+    for as_of in ("2026-03-02 10:30:00", dt.datetime(2026, 3, 2, 10, 30)):
+        got = timeseries.hourly_history(df, as_of=as_of).collect()
+        assert len(got) == 24 and got[-1]["timestamp"] == "10:00" and got[-1]["avg_pm25"] == 10.0
