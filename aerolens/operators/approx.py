@@ -59,3 +59,28 @@ def approx_heavy_stations(readings: DataFrame, min_share: float = 0.015) -> Data
     return counts.filter(
         F.col("station_id").isNotNull() & (F.col("rows_estimate") >= total * F.lit(min_share))
     )
+
+
+def station_sketches_by_city_day(readings: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per city and UTC landing day: a mergeable HLL sketch of the reporting station ids.
+
+    Written once per day, these small binary sketches let a dashboard
+    estimate distinct stations over any range of days without rescanning the
+    readings (see ``distinct_stations_from_sketches``).
+    """
+    return (
+        readings.filter(F.col("city").isNotNull() & F.col("station_id").isNotNull())
+        .groupBy("city", F.to_date(F.timestamp_seconds("batch_id")).alias("day"))
+        .agg(F.hll_sketch_agg("station_id", lg_config_k).alias("sketch"))
+    )
+
+
+def distinct_stations_from_sketches(sketches: DataFrame, first_day=None, last_day=None) -> DataFrame:
+    """Estimated distinct stations per city over a range of days, by unioning daily sketches."""
+    rows = sketches
+    if first_day is not None:
+        rows = rows.filter(F.col("day") >= F.lit(first_day))
+    if last_day is not None:
+        rows = rows.filter(F.col("day") <= F.lit(last_day))
+    return rows.groupBy("city").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("stations"))

@@ -74,3 +74,17 @@ def test_clusters_cover_every_station(spark):
     stations = df.filter("station_id is not null").select("station_id").distinct().count()
     assert len(got) <= stations and len({r["cluster"] for r in got}) <= 3
     assert all(0 <= r["peak_hour"] < 24 for r in got)
+
+
+def test_daily_sketches_merge_to_the_whole_range(spark):
+    df = read_readings(spark, data_dir("sf0.01"))
+    sketches = approx.station_sketches_by_city_day(df)
+    merged = {r["city"]: r["stations"] for r in approx.distinct_stations_from_sketches(sketches).collect()}
+    direct = {r["city"]: r["stations"] for r in approx.approx_distinct_stations_by_city(df).collect()}
+    assert merged == direct
+    days = sorted(r["day"] for r in sketches.select("day").distinct().collect())
+    one_day = approx.distinct_stations_from_sketches(sketches, days[0], days[0]).collect()
+    exact = {r[0]: r[1] for r in df.filter("city is not null and station_id is not null")
+             .filter(F.to_date(F.timestamp_seconds("batch_id")) == F.lit(days[0]))
+             .groupBy("city").agg(F.count_distinct("station_id")).collect()}
+    assert {r["city"]: r["stations"] for r in one_day} == exact
