@@ -14,6 +14,7 @@ import math
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,9 +79,9 @@ def _split_by_time(rows: DataFrame, holdout_hours: int):
     return rows.filter(F.col("hour") < cutoff), rows.filter(F.col("hour") >= cutoff)
 
 
-def fit_forecaster(readings: DataFrame, holdout_hours: int = 0):
+def fit_forecaster(readings: DataFrame, holdout_hours: int = 0, rows: DataFrame | None = None):
     """Fit next-hour PM2.5 regression; returns (model, assembled rows, test rows)."""
-    rows = _assembled(hourly_features(readings))
+    rows = rows if rows is not None else _assembled(hourly_features(readings))
     labelled = rows.filter(F.col("next_pm25").isNotNull())
     train, test = _split_by_time(labelled, holdout_hours) if holdout_hours else (labelled, None)
     model = LinearRegression(featuresCol="features", labelCol="next_pm25", regParam=0.01,
@@ -88,9 +89,24 @@ def fit_forecaster(readings: DataFrame, holdout_hours: int = 0):
     return model, rows, test
 
 
+FORECAST_DDL = "station_id string, forecast_hour timestamp, last_pm25 double, pm25_forecast double"
+RISK_DDL = "station_id string, scored_hour timestamp, risk double, alert_expected boolean"
+
+
+def _too_little_history(rows: DataFrame, label: str) -> bool:
+    """True when no station hour has a full set of lagged features and a next-hour label."""
+    return rows.filter(F.col(label).isNotNull()).isEmpty()
+
+
 def pm25_next_hour_forecast(readings: DataFrame) -> DataFrame:
-    """Each station's predicted PM2.5 mean for the hour after its last hour of data."""
-    model, rows, _ = fit_forecaster(readings)
+    """Each station's predicted PM2.5 mean for the hour after its last hour of data.
+
+    Empty when no station has a day of hourly history to learn from.
+    """
+    rows = _assembled(hourly_features(readings))
+    if _too_little_history(rows, "next_pm25"):
+        return readings.sparkSession.createDataFrame([], FORECAST_DDL)
+    model, rows, _ = fit_forecaster(readings, rows=rows)
     last = rows.withColumn("_last", F.max("hour").over(Window.partitionBy("station_id"))).filter(
         F.col("hour") == F.col("_last"))
     scored = model.transform(last)
@@ -102,25 +118,31 @@ def pm25_next_hour_forecast(readings: DataFrame) -> DataFrame:
     )
 
 
-def fit_alert_classifier(readings: DataFrame, holdout_hours: int = 0):
+def fit_alert_classifier(readings: DataFrame, holdout_hours: int = 0, rows: DataFrame | None = None):
     """Fit next-hour alert logistic regression; returns (model, assembled rows, test rows)."""
-    rows = _assembled(hourly_features(readings))
+    rows = rows if rows is not None else _assembled(hourly_features(readings))
     labelled = rows.filter(F.col("next_alert").isNotNull())
     train, test = _split_by_time(labelled, holdout_hours) if holdout_hours else (labelled, None)
     model = LogisticRegression(featuresCol="features", labelCol="next_alert", regParam=0.01,
-                               maxIter=50).fit(train)
+                               maxIter=50, family="binomial").fit(train)
     return model, rows, test
 
 
 def alert_risk_classifier(readings: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Risk that each station's next hourly mean breaches a limit, scored on its latest hour."""
-    model, rows, _ = fit_alert_classifier(readings)
+    """Risk that each station's next hourly mean breaches a limit, scored on its latest hour.
+
+    Empty when no station has a day of hourly history to learn from.
+    """
+    rows = _assembled(hourly_features(readings))
+    if _too_little_history(rows, "next_alert"):
+        return readings.sparkSession.createDataFrame([], RISK_DDL)
+    model, rows, _ = fit_alert_classifier(readings, rows=rows)
     last = rows.withColumn("_last", F.max("hour").over(Window.partitionBy("station_id"))).filter(
         F.col("hour") == F.col("_last"))
     scored = model.transform(last)
-    from pyspark.ml.functions import vector_to_array
-
-    p = vector_to_array("probability")[1]
+    probs = vector_to_array("probability")
+    # A model trained without any breaching hour knows a single class.
+    p = F.when(F.size(probs) > 1, probs[1]).otherwise(F.lit(0.0))
     return scored.select(
         "station_id",
         (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("scored_hour"),
@@ -150,8 +172,6 @@ def station_profile_clusters(readings: DataFrame, k: int = 4, seed: int = 7) ->
                             withStd=True).fit(vec).transform(vec)
     k_eff = max(1, min(k, scaled.count()))
     model = KMeans(k=k_eff, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
-    from pyspark.ml.functions import vector_to_array
-
     arr = vector_to_array("raw")
     peak = F.array_position(arr, F.array_max(arr)) - 1
     return model.transform(scaled).select(

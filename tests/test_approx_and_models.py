@@ -88,3 +88,16 @@ def test_daily_sketches_merge_to_the_whole_range(spark):
              .filter(F.to_date(F.timestamp_seconds("batch_id")) == F.lit(days[0]))
              .groupBy("city").agg(F.count_distinct("station_id")).collect()}
     assert {r["city"]: r["stations"] for r in one_day} == exact
+
+
+def test_alert_risk_without_any_breach_in_training(spark):
+    from rows import reading, readings_df
+
+    # Made-up clean readings: no hour ever breaches a limit.
+    rows = [reading("A", t=f"2026-03-0{2 + h // 24} {h % 24:02d}:{m:02d}:00", pm=10.0 + h % 5,
+                    co2=400.0, o3=30.0) for h in range(40) for m in (5, 35)]
+    got = models.alert_risk_classifier(readings_df(spark, rows)).collect()
+    assert len(got) == 1 and got[0]["alert_expected"] is False and 0.0 <= got[0]["risk"] <= 1.0
+    short = readings_df(spark, rows[:20])
+    assert models.alert_risk_classifier(short).count() == 0
+    assert models.pm25_next_hour_forecast(short).count() == 0
