@@ -158,9 +158,8 @@ def station_uptime_daily(readings: DataFrame, stations: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("int").alias("active_minutes"))
     )
     all_t = readings.select(event_time("reading_time").alias("t"))
-    lo = all_t.select(F.to_date(F.min("t"))).scalar()
-    hi = all_t.select(F.to_date(F.max("t"))).scalar()
-    grid = stations.select("station_id", F.explode(F.sequence(lo, hi)).alias("day"))
+    span = all_t.select(F.struct(F.to_date(F.min("t")).alias("lo"), F.to_date(F.max("t")).alias("hi"))).scalar()
+    grid = stations.select("station_id", F.explode(F.sequence(span["lo"], span["hi"])).alias("day"))
     return grid.join(active, ["station_id", "day"], "left").select(
         "station_id", "day",
         F.coalesce("active_minutes", F.lit(0)).alias("active_minutes"),

@@ -91,10 +91,9 @@ def hourly_city_history(readings: DataFrame) -> DataFrame:
     timed = timed_readings(readings, need_station=False, need_city=True)
     hourly = timed.groupBy("city", _hour().alias("hour")).agg(
         F.count(F.lit(1)).alias("readings"), *_means(names=(("pm25", "pm2_5"), ("co2", "co2"), ("o3", "o3"))))
-    lo = timed.select(F.min(_hour())).scalar()
-    hi = timed.select(F.max(_hour())).scalar()
+    span = timed.select(F.struct(F.min(_hour()).alias("lo"), F.max(_hour()).alias("hi"))).scalar()
     grid = timed.select("city").distinct().select(
-        "city", F.explode(F.sequence(lo, hi, _one_hour())).alias("hour"))
+        "city", F.explode(F.sequence(span["lo"], span["hi"], _one_hour())).alias("hour"))
     return grid.join(hourly, ["city", "hour"], "left").select(
         "city", "hour", F.coalesce("readings", F.lit(0)).alias("readings"),
         "avg_pm25", "avg_co2", "avg_o3")
