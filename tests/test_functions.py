@@ -114,3 +114,28 @@ def test_time_labels(spark):
     assert (r["hour_label"], r["iso"], r["report_time"], r["batch_label"]) == (
         "07:05", "2026-03-02T07:05:09", "2026-03-02 07:05:09", "20260302_070509")
     assert r["epoch_seconds"] == 1772435109
+
+
+def test_cast_pollutants_from_text(spark):
+    from aerolens.operators.prepare import cast_pollutants
+
+    # Made-up gateway text values, including junk.
+    df = spark.createDataFrame([("400.5", "NaN", "x"), ("", " 12.25 ", None)], "CO2 string, PM2_5 string, O3 string")
+    got = [tuple(r) for r in cast_pollutants(df).collect()]
+    assert got == [(400.5, None, None), (None, 12.25, None)]
+
+
+def test_stamp_and_annotate_use_one_clock(spark):
+    import datetime as dt
+
+    from aerolens.operators.prepare import stamp_processing_time
+    from aerolens.plans.reports import annotate_report
+
+    at = dt.datetime(2026, 3, 5, 12, 0, 1)
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    stamped = stamp_processing_time(df, at).collect()
+    assert {r["processing_time"] for r in stamped} == {at}
+    live = stamp_processing_time(df).select("processing_time").distinct().count()
+    assert live == 1
+    note = annotate_report(df, "Sistema X", at).first()
+    assert (note["data_relatorio"], note["sistema"]) == ("2026-03-05 12:00:01", "Sistema X")
