@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from aerolens.schema import READINGS_SELECT_SQL
+from aerolens.schema import FILE_TIME_SQL, READINGS_SELECT_SQL
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +45,8 @@ SELECT {READINGS_SELECT_SQL}, try_strptime(trim(reading_time), '%Y-%m-%d %H:%M:%
 FROM readings
 """
 
-CLEAN_POLLUTANTS_SQL = """
-SELECT file_name, file_time, batch_id, reading_time, station_id, station_name, city,
+CLEAN_POLLUTANTS_SQL = f"""
+SELECT file_name, {FILE_TIME_SQL} AS file_time, batch_id, reading_time, station_id, station_name, city,
        latitude, longitude,
        CASE WHEN isnan(co2) THEN NULL ELSE co2 END AS co2,
        CASE WHEN isnan(pm2_5) THEN NULL ELSE pm2_5 END AS pm2_5,

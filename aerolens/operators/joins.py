@@ -29,7 +29,7 @@ def attach_station(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 ATTACH_STATION_SQL = """
-SELECT r.file_name, r.file_time, r.batch_id, r.reading_time, r.station_id, r.station_name,
+SELECT r.file_name, CAST(timezone('UTC', r.file_time) AS TIMESTAMP) AS file_time, r.batch_id, r.reading_time, r.station_id, r.station_name,
        r.city, r.latitude, r.longitude, r.co2, r.pm2_5, r.o3,
        s.station_name AS reg_name, s.city AS reg_city,
        s.latitude AS reg_latitude, s.longitude AS reg_longitude

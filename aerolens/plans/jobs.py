@@ -155,7 +155,8 @@ def legacy_csv_ingest(lines: DataFrame, output_root: str) -> DataFrame:
 # Reference SQL (DuckDB) for the table the curated load writes.
 READINGS_CURATED_LOAD_SQL = """
 WITH r AS (SELECT *, try_strptime(trim(reading_time), '%Y-%m-%d %H:%M:%S') AS t FROM readings)
-SELECT DISTINCT file_name, file_time, batch_id, t AS reading_time, station_id, station_name, city,
+SELECT DISTINCT file_name, CAST(timezone('UTC', file_time) AS TIMESTAMP) AS file_time, batch_id,
+       t AS reading_time, station_id, station_name, city,
        latitude, longitude,
        CASE WHEN isnan(co2) THEN NULL ELSE co2 END AS co2,
        CASE WHEN isnan(pm2_5) THEN NULL ELSE pm2_5 END AS pm2_5,

@@ -75,5 +75,8 @@ AQI_TYPE = T.StructType(
     ]
 )
 
-# Reference SQL (DuckDB): the readings columns in READINGS_COLUMNS order.
-READINGS_SELECT_SQL = ", ".join(READINGS_COLUMNS)
+# Reference SQL (DuckDB): file_time as a plain UTC timestamp, and the readings
+# columns in READINGS_COLUMNS order.
+FILE_TIME_SQL = "CAST(timezone('UTC', file_time) AS TIMESTAMP)"
+READINGS_SELECT_SQL = ", ".join(
+    f"{FILE_TIME_SQL} AS file_time" if c == "file_time" else c for c in READINGS_COLUMNS)
