@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolens.llm.components import connected_components
-from aerolens.llm.storage import Workspace, workspace
+from aerolens.llm.storage import Workspace, without, workspace
 from aerolens.llm.text_arrays import mix, shingle_sets, texts
 from aerolens.sources.tables import table_path
 
@@ -235,5 +235,4 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """Keep the document with the smallest doc_id of each near-duplicate group, with all columns of ``docs``."""
-    kept = similar_groups(docs).filter("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    return without(docs, similar_groups(docs).filter("doc_id <> component_id").select("doc_id"), "ngram_join")

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolens.session import run_dir
 from aerolens.sources.storage import delete_path
@@ -62,3 +63,14 @@ def workspace(spark: SparkSession, job: str) -> Iterator[Workspace]:
         space.clear()
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def without(docs: DataFrame, removed: DataFrame, job: str) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is in ``removed``.
+
+    The removed ids are stored first, so Spark knows their size: it broadcasts
+    a short list, and joins a long one by shuffling both sides.
+    """
+    with workspace(docs.sparkSession, job) as space:
+        gone = space.result(removed.select(F.col("doc_id").alias("_removed_id")))
+    return docs.join(gone, F.col("doc_id") == F.col("_removed_id"), "left_anti")
