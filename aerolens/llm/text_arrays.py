@@ -68,6 +68,11 @@ class Texts:
         rolled = (self._prefix[ends] - self._prefix[starts]) * _power("down", len(self.data) + 1)[starts]
         return mix(rolled + (ends - starts).astype(np.uint64))
 
+    def rolled(self, size: int) -> np.ndarray:
+        """A hash of the ``size`` bytes from every position on; only its high bits are well mixed."""
+        n = len(self.data) - size + 1
+        return (self._prefix[size:] - self._prefix[:-size]) * _power("down", n)
+
     @cached_property
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and text index of every maximal run of non-blank bytes within a text."""
