@@ -14,7 +14,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 17  # arrays over this many positions stay in a core's cache
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -73,13 +73,11 @@ class Texts:
         n = len(self.data) - size + 1
         return (self._prefix[size:] - self._prefix[:-size]) * _power("down", n)
 
-    @cached_property
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and text index of every maximal run of non-blank bytes within a text."""
-        if not len(self.data):
+    def runs(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and text index of every maximal run of marked bytes within a text."""
+        if not len(inside):
             none = np.zeros(0, np.int64)
             return none, none, none
-        inside = ~_SPACE[self.data]
         before, after = np.empty_like(inside), np.empty_like(inside)
         before[0], before[1:] = False, inside[:-1]
         after[-1], after[:-1] = False, inside[1:]
@@ -90,6 +88,11 @@ class Texts:
         ends = np.flatnonzero(inside & ~after) + 1
         return starts, ends, np.searchsorted(self.offsets, starts, side="right") - 1
 
+    @cached_property
+    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and text index of every run of non-blank bytes."""
+        return self.runs(~_SPACE[self.data])
+
     @cached_property
     def word_bounds(self) -> np.ndarray:
         """Index of each text's first word, and at the end the number of words."""
