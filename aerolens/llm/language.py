@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolens.llm.storage import without, workspace
-from aerolens.llm.text_arrays import PIECE_BYTES, texts
+from aerolens.llm.text_arrays import PIECE_BYTES, characters
 from aerolens.sources.tables import table_path
 
 SLOT_BITS = 15
@@ -32,14 +32,6 @@ def gram_slots(points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield order, (h >> np.uint32(7)) & np.uint32((1 << SLOT_BITS) - 1)
 
 
-def _characters(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Lower-cased code points of pieces of whole texts: first row, points, text offsets."""
-    for piece in texts(pc.utf8_lower(column.cast(pa.string()))):
-        points = np.frombuffer(piece.data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
-        starts = np.concatenate([[0], np.cumsum((piece.data & 0xC0) != 0x80)])
-        yield piece.first, points, starts[piece.offsets]
-
-
 def _text_counts(offsets: np.ndarray, order: int, values: np.ndarray) -> np.ndarray:
     """Sum ``values`` (one row per n-gram start) over the n-grams that lie within each text."""
     sums = np.concatenate([np.zeros((1, values.shape[1])), np.cumsum(values, axis=0, dtype=np.float64)])
@@ -54,7 +46,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang in pc.unique(batch.column(0)).to_pylist():
             rows = batch.filter(pc.equal(batch.column(0), lang))
             total = totals.setdefault(lang, np.zeros(1 << SLOT_BITS, np.int64))
-            for _, points, offsets in _characters(rows.column(1)):
+            for _, points, offsets in characters(rows.column(1)):
                 for order, slots in gram_slots(points):
                     # An n-gram that runs into the next text does not count.
                     ends = np.repeat(offsets[1:], np.diff(offsets))[:len(slots)]
@@ -86,7 +78,7 @@ def _predict(model):
         langs, matrix = model.value
         for batch in batches:
             best, score = [], []
-            for _, points, offsets in _characters(batch.column(1)):
+            for _, points, offsets in characters(batch.column(1)):
                 total = np.zeros((len(offsets) - 1, len(langs)))
                 step = 4 * PIECE_BYTES // max(4, len(langs))
                 for order, slots in gram_slots(points):

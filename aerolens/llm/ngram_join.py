@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolens.llm.components import connected_components
+from aerolens.llm.id_filter import id_filter, id_slot, may_hold
 from aerolens.llm.storage import Workspace, without, workspace
 from aerolens.llm.text_arrays import mix, shingle_sets, texts
 from aerolens.sources.tables import table_path
 
 ORDER_BITS = 18  # counters of the frequency order; more tell rare windows apart in larger corpora
-ID_FILTER_BITS = 1 << 24  # fixed size of the filter that spares texts without any candidate
 
 
 def _counts(size: int, bits: int):
@@ -96,8 +96,7 @@ def _full_sets(size: int, levels, wanted):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = batch.column(2).to_numpy()
-            batch = batch.filter(pa.array((wanted.value[slots >> 3] >> (slots & 7)) & 1 > 0))
+            batch = batch.filter(may_hold(wanted.value, batch.column(2)))
             sets = [ordered(s, levels.value).tobytes()
                     for piece in texts(batch.column(1)) for s in shingle_sets(piece.lowered(), size)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
@@ -134,27 +133,12 @@ def _verify(threshold: Fraction):
     return run
 
 
-def _id_slot(column: str):
-    return F.pmod(F.xxhash64(column), F.lit(ID_FILTER_BITS))
-
-
-def _id_filter(ids: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size that holds every id's slot; other ids may share a slot."""
-    bits = np.zeros(ID_FILTER_BITS // 8, np.uint8)
-    slot = _id_slot("doc_id") + 1  # these functions count buckets and bits from 1
-    for row in (ids.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
-                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toLocalIterator()):
-        at = (row.bucket - 1) * len(row.bits)
-        bits[at:at + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
-    return bits
-
-
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, threshold: Fraction, levels, space: Workspace) -> DataFrame:
     """The pairs (a, b) whose complete sets reach the threshold."""
     spark = pairs.sparkSession
     ids = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    wanted = spark.sparkContext.broadcast(_id_filter(ids))
-    sets = space.table(docs.select("doc_id", "text", _id_slot("doc_id").alias("slot"))
+    wanted = spark.sparkContext.broadcast(id_filter(ids))
+    sets = space.table(docs.select("doc_id", "text", id_slot().alias("slot"))
                        .mapInArrow(_full_sets(size, levels, wanted), "doc_id long, shingles binary"))
     left, right = (sets.toDF(side, f"{side}_set").hint("shuffle_merge") for side in "ab")
     return space.table(pairs.join(right, "b").join(left, "a").select("a", "b", "a_set", "b_set")

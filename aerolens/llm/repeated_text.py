@@ -287,3 +287,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_repeats(docs).select(
         "doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``; ``n_chars`` follows where there is one.
+
+    Texts without any stay as they are. A character cut in half goes as a
+    whole, and a document of which nothing remains is dropped.
+    """
+    cut = cut_repeats(docs, length).filter("n_removed > 0").select(
+        F.col("doc_id").alias("_cut_id"), F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "").alias("_cut_text"))
+    joined = docs.join(cut, F.col("doc_id") == F.col("_cut_id"), "left").filter("_cut_text is null or _cut_text <> ''")
+    changed = {"text": F.coalesce("_cut_text", "text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.col("_cut_id").isNull(), F.col("n_chars")).otherwise(
+            F.length("_cut_text")).cast(docs.schema["n_chars"].dataType)
+    return joined.withColumns(changed).select(*docs.columns)

@@ -13,6 +13,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 17  # arrays over this many positions stay in a core's cache
 
@@ -118,6 +119,14 @@ def texts(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[Texts]:
         first = last
 
 
+def characters(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Lower-cased code points of pieces of whole texts: first row, points, text offsets."""
+    for piece in texts(pc.utf8_lower(column.cast(pa.string()))):
+        points = np.frombuffer(piece.data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
+        starts = np.concatenate([[0], np.cumsum((piece.data & 0xC0) != 0x80)])
+        yield piece.first, points, starts[piece.offsets]
+
+
 def window_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash for every window of ``size`` consecutive words; the caller drops windows across texts."""
     n = len(word_hashes) - size + 1
