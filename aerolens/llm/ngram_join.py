@@ -167,27 +167,23 @@ def similar_groups(docs: DataFrame, size: int = 5, threshold: Fraction = Fractio
         members = space.table(members)
         posted = (signed.join(members.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
                   .select("doc_id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("pos", "window")))
-        hubs = posted.groupBy("window").agg(F.count("*").alias("docs"), F.min(F.struct("n", "doc_id", "pos")).alias("hub"))
-        shared = space.table(posted.join(hubs.filter("docs > 1").select("window", "hub"), "window"))
-
-        p, q = threshold.numerator, threshold.denominator
-
-        def possible(n1: str, pos1: str, n2: str, pos2: str):
-            """Length and positional filters for two sets that share a window at these positions."""
-            shorter, longer = F.least(F.col(n1), F.col(n2)), F.greatest(F.col(n1), F.col(n2))
-            most = F.least(F.col(pos1), F.col(pos2)) + F.least(F.col(n1) - F.col(pos1), F.col(n2) - F.col(pos2))
-            return (shorter * q >= longer * p) & (most * (p + q) >= (F.col(n1) + F.col(n2)) * p)
-
-        with_hub = (shared.select(F.col("hub.doc_id").alias("a"), F.col("hub.n").alias("an"), F.col("hub.pos").alias("apos"),
-                                  F.col("doc_id").alias("b"), "n", "pos")
-                    .filter("a <> b").filter(possible("an", "apos", "n", "pos")).select("a", "b").distinct())
-        links = _verified(space.table(with_hub), docs, size, threshold, levels, space)
+        frequent = posted.groupBy("window").agg(F.count("*").alias("docs")).filter("docs > 1")
+        shared = space.table(posted.join(frequent, "window"))
+
+        # Each document is first compared with one hub. The hub of a window is its most
+        # typical document, the one whose prefix windows are shared most widely.
+        typical = shared.groupBy("doc_id").agg((F.sum("docs") / F.first("n")).alias("typical"))
+        rated = shared.join(typical, "doc_id")
+        hubs = rated.groupBy("window").agg(F.max(F.struct("typical", "doc_id")).alias("hub"))
+        with_hub = space.table(shared.join(hubs, "window").filter("hub.doc_id <> doc_id").groupBy(F.col("doc_id").alias("b"))
+                               .agg(F.max("hub").alias("hub")).select(F.col("hub.doc_id").alias("a"), "b"))
+        links = _verified(with_hub, docs, size, threshold, levels, space)
         groups = space.table(connected_components(links, space))
 
         # What is left: documents that share a prefix window but not yet a group.
         # Each such pair has a member outside the window's largest group, so the
         # members inside it are never paired with each other.
-        rest = (shared.drop("hub").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        rest = (shared.drop("docs").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                 .withColumn("component", F.coalesce("component", "doc_id")))
         sizes = rest.groupBy("window", "component").agg(F.count("*").alias("docs"))
         main = (sizes.groupBy("window").agg(F.max(F.struct("docs", "component")).alias("main"), F.count("*").alias("groups"))
@@ -196,9 +192,14 @@ def similar_groups(docs: DataFrame, size: int = 5, threshold: Fraction = Fractio
         outside = mixed.filter("component <> main").select(
             "window", F.col("doc_id").alias("a"), F.col("n").alias("an"), F.col("pos").alias("apos"),
             F.col("component").alias("acomponent"))
-        crossing = (mixed.join(outside, "window")
-                    .filter("component <> acomponent and (component = main or doc_id > a)")
-                    .filter(possible("an", "apos", "n", "pos"))
+        # Length filter, then the positional filter: before the first window that two similar
+        # sets share, each can only hold as many others as it may lack in common.
+        p, q = threshold.numerator, threshold.denominator
+        needed = F.expr("n + an") * p
+        crossing = (mixed.join(outside, (mixed["window"] == outside["window"]) & (F.col("component") != F.col("acomponent"))
+                               & ((F.col("component") == F.col("main")) | (F.col("doc_id") > F.col("a")))
+                               & (F.least("n", "an") * q >= F.greatest("n", "an") * p)
+                               & (F.expr("n - pos") * (p + q) >= needed) & (F.expr("an - apos") * (p + q) >= needed))
                     .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct())
         crossing = crossing.join(with_hub.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
                                  ["a", "b"], "left_anti")
