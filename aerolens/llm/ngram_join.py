@@ -69,24 +69,40 @@ def _prefix_length(n: int, threshold: Fraction) -> int:
     return n - -(-threshold.numerator * n // threshold.denominator) + 1
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """How many of a set's hashes fall in each of 2**k equal ranges, about 8 to 16 in one."""
+    bits = max(0, (len(shingles) // 8).bit_length() - 1)
+    places = (shingles >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(shingles), np.int64)
+    return np.bincount(places, minlength=1 << bits).astype(np.uint16)
+
+
+def may_be_similar(x: np.ndarray, y: np.ndarray, threshold: Fraction) -> bool:
+    """Suffix filter: in each range two sets share at most what the smaller part holds."""
+    parts = min(len(x), len(y))
+    x, y = (s.reshape(parts, -1).sum(1, dtype=np.int64) for s in (x, y))
+    p, q = threshold.numerator, threshold.denominator
+    return bool(np.minimum(x, y).sum() * (p + q) >= p * (x.sum() + y.sum()))
+
+
 def _signatures(size: int, threshold: Fraction, levels):
-    """Task side: per document its set size, a 128-bit signature of the set and its rare-first prefix."""
+    """Task side: per document its set size, a 128-bit signature and outline of the set, and its rare-first prefix."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, high, low, prefixes = [], [], [], []
+            sizes, high, low, prefixes, outlines = [], [], [], [], []
             for piece in texts(batch.column(1)):
                 for s in shingle_sets(piece.lowered(), size):
                     sizes.append(len(s))
                     high.append(int(s.sum(dtype=np.uint64).astype(np.int64)))
                     low.append(int(mix(s).sum(dtype=np.uint64).astype(np.int64)))
+                    outlines.append(outline(s).tobytes())
                     keep = _prefix_length(len(s), threshold) if len(s) else 0
                     prefixes.append(ordered(s, levels.value)[:keep].astype(np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(high, pa.int64()), pa.array(low, pa.int64()),
-                 pa.ListArray.from_arrays(offsets, np.concatenate(prefixes))],
-                ["doc_id", "n_shingles", "high", "low", "prefix"])
+                 pa.ListArray.from_arrays(offsets, np.concatenate(prefixes)), pa.array(outlines, pa.binary())],
+                ["doc_id", "n_shingles", "high", "low", "prefix", "outline"])
 
     return run
 
@@ -105,44 +121,38 @@ def _full_sets(size: int, levels, wanted):
 
 
 def similar(x: np.ndarray, y: np.ndarray, threshold: Fraction) -> bool:
-    """Whether two ordered sets reach the Jaccard threshold.
-
-    A suffix filter first splits both sets at the same values: what they can
-    share in each part is at most the smaller part.
-    """
+    """Whether two ordered sets reach the Jaccard threshold."""
     p, q = threshold.numerator, threshold.denominator
-    needed = -(-p * (len(x) + len(y)) // (p + q))
-    if min(len(x), len(y)) < needed:
-        return False
-    if len(y) > 32:
-        cuts = y[len(y) // 16::max(1, len(y) // 16)]
-        parts = [np.diff(np.concatenate([[0], np.searchsorted(s, cuts), [len(s)]])) for s in (x, y)]
-        if np.minimum(*parts).sum() < needed:
-            return False
-    return len(np.intersect1d(x, y, assume_unique=True)) >= needed
-
-
-def _verify(threshold: Fraction):
+    return len(np.intersect1d(x, y, assume_unique=True)) * (p + q) >= p * (len(x) + len(y))
+
+
+def _keep_pairs(test, kind: type, threshold: Fraction):
+    """Task side: the pairs (a, b) whose two binary columns, read as ``kind``, pass the test."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = batch.column(2), batch.column(3)
-            keep = [similar(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), threshold)
-                    for x, y in zip(left, right)]
+            keep = [test(np.frombuffer(x.as_buffer(), kind), np.frombuffer(y.as_buffer(), kind), threshold)
+                    for x, y in zip(batch.column(2), batch.column(3))]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, threshold: Fraction, levels, space: Workspace) -> DataFrame:
-    """The pairs (a, b) whose complete sets reach the threshold."""
-    spark = pairs.sparkSession
+def _verified(pairs: DataFrame, docs: DataFrame, signed: DataFrame, size: int, threshold: Fraction, levels,
+              space: Workspace) -> DataFrame:
+    """The pairs (a, b) that reach the threshold: first by their outlines, then by their complete sets."""
+
+    def kept(pairs: DataFrame, sets: DataFrame, test, kind: type) -> DataFrame:
+        left, right = (sets.toDF(side, f"{side}_set") for side in "ab")
+        return space.table(pairs.join(right, "b").join(left, "a").select("a", "b", "a_set", "b_set")
+                           .mapInArrow(_keep_pairs(test, kind, threshold), "a long, b long"))
+
+    pairs = kept(pairs, signed.select("doc_id", "outline"), may_be_similar, np.uint16)
     ids = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    wanted = spark.sparkContext.broadcast(id_filter(ids))
+    wanted = pairs.sparkSession.sparkContext.broadcast(id_filter(ids))
     sets = space.table(docs.select("doc_id", "text", id_slot().alias("slot"))
                        .mapInArrow(_full_sets(size, levels, wanted), "doc_id long, shingles binary"))
-    left, right = (sets.toDF(side, f"{side}_set").hint("shuffle_merge") for side in "ab")
-    return space.table(pairs.join(right, "b").join(left, "a").select("a", "b", "a_set", "b_set")
-                       .mapInArrow(_verify(threshold), "a long, b long"))
+    return kept(pairs, sets, similar, np.uint64)
 
 
 def similar_groups(docs: DataFrame, size: int = 5, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
@@ -160,7 +170,7 @@ def similar_groups(docs: DataFrame, size: int = 5, threshold: Fraction = Fractio
         levels = spark.sparkContext.broadcast(frequency_levels(docs, size))
         signed = space.table(docs.mapInArrow(
             _signatures(size, threshold, levels),
-            "doc_id long, n_shingles long, high long, low long, prefix array<long>"))
+            "doc_id long, n_shingles long, high long, low long, prefix array<long>, outline binary"))
         # One representative stands for all documents with the same set.
         key = ["n_shingles", "high", "low"]
         members = signed.filter("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("rep"))
@@ -177,7 +187,7 @@ def similar_groups(docs: DataFrame, size: int = 5, threshold: Fraction = Fractio
         hubs = rated.groupBy("window").agg(F.max(F.struct("typical", "doc_id")).alias("hub"))
         with_hub = space.table(shared.join(hubs, "window").filter("hub.doc_id <> doc_id").groupBy(F.col("doc_id").alias("b"))
                                .agg(F.max("hub").alias("hub")).select(F.col("hub.doc_id").alias("a"), "b"))
-        links = _verified(with_hub, docs, size, threshold, levels, space)
+        links = _verified(with_hub, docs, signed, size, threshold, levels, space)
         groups = space.table(connected_components(links, space))
 
         # What is left: documents that share a prefix window but not yet a group.
@@ -203,12 +213,12 @@ def similar_groups(docs: DataFrame, size: int = 5, threshold: Fraction = Fractio
                     .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct())
         crossing = crossing.join(with_hub.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
                                  ["a", "b"], "left_anti")
-        more = _verified(space.table(crossing), docs, size, threshold, levels, space)
+        more = _verified(space.table(crossing), docs, signed, size, threshold, levels, space)
         groups = connected_components(links.unionByName(more), space)
 
         by_set = (members.join(groups.withColumnRenamed("node", "rep"), "rep", "left")
                   .select(*key, F.coalesce("component", "rep").alias("component_id")))
-        return space.result(signed.drop("prefix").join(by_set, key, "left").select(
+        return space.result(signed.select("doc_id", *key).join(by_set, key, "left").select(
             "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
