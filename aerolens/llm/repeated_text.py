@@ -275,7 +275,8 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         repeats = (distinct.filter("copies > 1").select("span", F.lit(0).cast("long").alias("first"),
                                                         (F.col("windows") - 1).alias("last"))
                    .unionByName(merged).groupBy("span").agg(F.min("first").alias("first"), F.max("last").alias("last")))
-        ranges = found.join(repeats, "span").groupBy("doc_id").agg(F.collect_list(F.struct(
+        # Stored, so that Spark can split the spans with very many copies in this join.
+        ranges = found.join(space.table(repeats), "span").groupBy("doc_id").agg(F.collect_list(F.struct(
             (F.col("begin") + F.col("first")).alias("begin"), (F.col("begin") + F.col("last") + length).alias("end"))).alias("found"))
         return space.result(docs.join(space.table(ranges), "doc_id", "left").select("doc_id", "text", "found")
                             .mapInArrow(_cut, "doc_id long, kept binary, n_removed long, n_spans long"))
