@@ -27,42 +27,54 @@ from aerolens.llm.storage import Workspace, without, workspace
 from aerolens.llm.text_arrays import mix, shingle_sets, texts
 from aerolens.sources.tables import table_path
 
-ORDER_BITS = 18  # counters of the frequency order; more tell rare windows apart in larger corpora
+ORDER_BITS = 22  # slots of the frequency order, one byte each
+HELD_WINDOWS = 1 << 22  # window hashes a task holds before it counts them
 
 
-def _counts(size: int, bits: int):
-    """Task side of the frequency order: documents per hashed window."""
+def _repeated_windows(size: int):
+    """Task side of the frequency order: windows that occur in several of the task's documents, with their number."""
+
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        unique, counts = np.unique(np.concatenate(held), return_counts=True)
+        often = counts > 1
+        return pa.RecordBatch.from_arrays([pa.array(unique[often].view(np.int64)), pa.array(counts[often])], ["window", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << bits, np.int64)
+        held, total = [], 0
         for batch in batches:
             for piece in texts(batch.column(0)):
-                if len(sets := [s >> np.uint64(64 - bits) for s in shingle_sets(piece.lowered(), size)]):
-                    total += np.bincount(np.concatenate(sets).astype(np.int64), minlength=1 << bits)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+                sets = list(shingle_sets(piece.lowered(), size))
+                held += sets
+                total += sum(map(len, sets))
+                if total > HELD_WINDOWS:
+                    yield counted(held)
+                    held, total = [], 0
+        if held:
+            yield counted(held)
 
     return run
 
 
 def frequency_levels(docs: DataFrame, size: int, bits: int = ORDER_BITS) -> np.ndarray:
-    """A rarity level from 0 to 127 for each of 2**bits hashed window slots, from all documents.
+    """A level from 0 (rare) to 127 for each of 2**bits hashed window slots, from all documents.
 
     The join is exact under any order; the levels only keep frequent windows
-    out of the prefixes. The table has a fixed size whatever the corpus.
+    out of the prefixes. So windows that no task sees twice count as rare, and
+    the table has a fixed size whatever the corpus.
     """
-    counts = np.zeros(1 << bits, np.int64)
-    rows = (docs.select("text").mapInArrow(_counts(size, bits), "slot long, n long")
-            .groupBy("slot").agg(F.sum("n").alias("n")))
-    for batch in rows.toArrow().to_batches():
-        counts[batch.column(0).to_numpy()] = batch.column(1).to_numpy()
-    return np.minimum(127, np.log2(counts + 1) * 4).astype(np.uint64)
+    windows = (docs.select("text").mapInArrow(_repeated_windows(size), "window long, n long")
+               .groupBy("window").agg(F.sum("n").alias("n")))
+    slots = (windows.groupBy(F.shiftrightunsigned("window", 64 - bits).alias("slot"))
+             .agg(F.max(F.least(F.lit(127), F.floor(F.log2("n") * 4))).cast("int").alias("level")).toArrow())
+    levels = np.zeros(1 << bits, np.uint8)
+    levels[slots.column("slot").to_numpy()] = slots.column("level").to_numpy()
+    return levels
 
 
 def ordered(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """The set in global order: rarity level in the top bits, window hash below it."""
     slots = shingles >> np.uint64(64 - int(np.log2(len(levels))))
-    return np.sort((levels[slots.astype(np.int64)] << np.uint64(56)) | (shingles >> np.uint64(8)))
+    return np.sort((levels[slots.astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (shingles >> np.uint64(8)))
 
 
 def _prefix_length(n: int, threshold: Fraction) -> int:
