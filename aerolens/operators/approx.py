@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolens.functions.pollutants import nan_to_null
+from aerolens.operators.cleaning import timed_readings
 
 
 def approx_distinct_stations_by_city(readings: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -84,3 +85,10 @@ def distinct_stations_from_sketches(sketches: DataFrame, first_day=None, last_da
         rows = rows.filter(F.col("day") <= F.lit(last_day))
     return rows.groupBy("city").agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("stations"))
+
+
+def station_sketches_by_event_day(readings: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per city and day of measurement: a mergeable HLL sketch of the reporting station ids."""
+    return (timed_readings(readings, need_station=False, need_city=True)
+            .groupBy("city", F.to_date("t").alias("day"))
+            .agg(F.hll_sketch_agg("station_id", lg_config_k).alias("sketch")))

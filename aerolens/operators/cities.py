@@ -74,7 +74,12 @@ def worst_cities(station_rows: DataFrame, k: int = 3) -> DataFrame:
 
 
 def city_ranking(readings: DataFrame, k: int = 3) -> DataFrame:
-    """Best and worst k cities of the latest snapshot, with index and station count.
+    """Best and worst k cities of the latest snapshot, with index and station count."""
+    return ranked_sides(station_batch_averages(latest_batch_rows(readings)), k)
+
+
+def ranked_sides(rows: DataFrame, k: int = 3) -> DataFrame:
+    """Best and worst k cities among one snapshot's station rows.
 
     City means are computed once; one window pass ranks them both ways and
     each city is exploded into the sides it belongs to, so both lists come
@@ -82,7 +87,6 @@ def city_ranking(readings: DataFrame, k: int = 3) -> DataFrame:
     fewer than 2k cities. The ranking window holds the latest snapshot's
     cities, a small set that does not grow with the readings.
     """
-    rows = station_batch_averages(latest_batch_rows(readings))
     means = (
         rows.filter(F.col("city").isNotNull())
         .groupBy("snapshot_id", "city")

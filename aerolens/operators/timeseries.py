@@ -119,27 +119,19 @@ def _hourly_pm25(readings: DataFrame) -> DataFrame:
 
 def missing_hour_interpolation(readings: DataFrame) -> DataFrame:
     """Complete hourly PM2.5 series per station, empty hours filled by linear interpolation."""
-    means = _hourly_pm25(readings).filter(F.col("pm25").isNotNull()).select("station_id", "hour", "pm25")
-    span = means.groupBy("station_id").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    grid = span.select("station_id", F.explode(F.sequence("lo", "hi", _one_hour())).alias("hour"))
-    series = grid.join(means, ["station_id", "hour"], "left").withColumn(
-        "h", F.unix_seconds("hour").cast("double"))
+    means = _hourly_pm25(readings).filter(F.col("pm25").isNotNull())
     w = Window.partitionBy("station_id").orderBy("hour")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    known_h = F.when(F.col("pm25").isNotNull(), F.col("h"))
-    filled = (
-        series.withColumn("a", F.last("pm25", ignorenulls=True).over(before))
-        .withColumn("ha", F.last(known_h, ignorenulls=True).over(before))
-        .withColumn("b", F.first("pm25", ignorenulls=True).over(after))
-        .withColumn("hb", F.first(known_h, ignorenulls=True).over(after))
-    )
-    interp = F.col("a") + (F.col("b") - F.col("a")) * (F.col("h") - F.col("ha")) / (F.col("hb") - F.col("ha"))
-    return filled.select(
-        "station_id", "hour",
-        F.coalesce(F.col("pm25"), interp).alias("pm25"),
-        F.col("pm25").isNull().alias("filled"),
-    )
+    steps = means.select(
+        "station_id", F.col("hour").alias("known"), "pm25",
+        F.lead("hour").over(w).alias("next_known"), F.lead("pm25").over(w).alias("next_pm25"))
+    # Every known hour also makes the empty hours up to the next one.
+    last = F.coalesce(F.col("next_known") - _one_hour(), F.col("known"))
+    series = steps.withColumn("hour", F.explode(F.sequence("known", last, _one_hour())))
+    filled = F.col("hour") > F.col("known")
+    passed, gap = ((F.unix_seconds(c) - F.unix_seconds("known")).cast("double") for c in ("hour", "next_known"))
+    between = F.col("pm25") + (F.col("next_pm25") - F.col("pm25")) * passed / gap
+    return series.select("station_id", "hour", F.when(filled, between).otherwise(F.col("pm25")).alias("pm25"),
+                         filled.alias("filled"))
 
 
 def alert_episodes(readings: DataFrame, limit: float = 50.0) -> DataFrame:

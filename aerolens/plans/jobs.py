@@ -18,6 +18,7 @@ from aerolens.functions.timefmt import event_time, utc_clock
 from aerolens.operators.legacy_csv import TYPED_COLUMNS, parse_landing_lines
 from aerolens.operators.snapshots import is_alert, station_batch_averages
 from aerolens.schema import POLLUTANTS, READINGS_COLUMNS, STATION_KEYS
+from aerolens.session import cut_lineage
 from aerolens.sources.files import latest_file_rows
 from aerolens.sources.storage import path_exists
 
@@ -26,9 +27,20 @@ SNAPSHOT_COLUMNS = [
 ]
 
 
+SNAPSHOT_DDL = (
+    "station_id string, station_name string, city string, latitude double, longitude double, "
+    "avg_CO2 double, avg_PM2_5 double, avg_O3 double, processing_time timestamp, snapshot_id bigint"
+)
+
+
 def _read_snapshots(spark, path: str) -> DataFrame:
-    """Read a snapshot table back; partition discovery may type ``snapshot_id`` narrower."""
-    return spark.read.parquet(path).withColumn("snapshot_id", F.col("snapshot_id").cast("bigint"))
+    """Read a snapshot table back; with its schema given, one without any row can be read too."""
+    return spark.read.schema(SNAPSHOT_DDL).parquet(path)
+
+
+def stored_snapshots(spark, output_root: str) -> tuple[DataFrame, DataFrame]:
+    """The averages and alerts tables that the snapshot jobs keep below ``output_root``."""
+    return tuple(_read_snapshots(spark, f"{output_root}/{name}") for name in ("averages", "alerts"))
 
 
 def _clock(at) -> dt.datetime:
@@ -98,8 +110,8 @@ def batch_snapshot_backfill(readings: DataFrame, output_root: str, at=None) -> D
     spark = readings.sparkSession
     avg_path, alert_path = f"{output_root}/averages", f"{output_root}/alerts"
     _replace_partitions(_snapshot_rows(readings, at), avg_path, "snapshot_id", cluster=True)
-    written = _read_snapshots(spark, avg_path).join(
-        readings.select(F.col("batch_id").alias("snapshot_id")).distinct(), "snapshot_id", "left_semi")
+    batches = cut_lineage(readings.select(F.col("batch_id").alias("snapshot_id")).distinct())
+    written = _read_snapshots(spark, avg_path).join(batches, "snapshot_id", "left_semi")
     alerts = written.filter(is_alert())
     if path_exists(spark, alert_path):
         # Alert partitions of snapshots recomputed in this run that no longer breach.
@@ -138,9 +150,10 @@ def readings_curated_load(readings: DataFrame, output_root: str) -> DataFrame:
         .dropDuplicates()
     )
     table, quarantine = f"{output_root}/curated", f"{output_root}/quarantine"
-    _replace_partitions(accepted, table, "reading_date")
+    # Rebalancing lets the number of files follow the size of each day.
+    _replace_partitions(accepted.hint("rebalance", "reading_date"), table, "reading_date")
     rejected.write.mode("overwrite").parquet(quarantine)
-    return spark.read.parquet(table).select(*READINGS_COLUMNS, "reading_date")
+    return spark.read.schema(accepted.schema).parquet(table).select(*READINGS_COLUMNS, "reading_date")
 
 
 def legacy_csv_ingest(lines: DataFrame, output_root: str) -> DataFrame:

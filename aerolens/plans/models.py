@@ -1,8 +1,8 @@
 """Learned models over hourly station series, trained and scored with Spark ML.
 
-Features come from the complete hourly PM2.5 series (empty hours filled by
-interpolation) with window lags over one row per station and hour, so the
-feature table grows with stations x hours, not with readings. Training and
+Features come from one row per station and hour with readings and use only
+values known by that hour, so the feature table grows with stations x hours,
+not with readings. Training and
 scoring run as distributed Spark ML jobs; only model coefficients or
 cluster centres reach the driver.
 """
@@ -21,46 +21,45 @@ from pyspark.sql import functions as F
 
 from aerolens.functions.pollutants import ALERT_LIMITS
 from aerolens.operators.cleaning import timed_readings
-from aerolens.operators.timeseries import missing_hour_interpolation
 from aerolens.session import cut_lineage
 
-LAGS = (1, 2, 3, 6, 24)
-FEATURES = [f"lag{k}" for k in LAGS] + ["hour_sin", "hour_cos", "station_level"]
+LAGS = (1, 2, 5, 23)  # hours before the scored one
+POLLUTANTS = ("pm25", "co2", "o3")
+FEATURES = [f"{p}{part}" for p in POLLUTANTS for part in (
+    "_now", "_level", *(f"_lag{k}" for k in LAGS), *(f"_missing{k}" for k in LAGS))] + ["hour_sin", "hour_cos"]
 
 
 def hourly_features(readings: DataFrame) -> DataFrame:
-    """Per station and hour: lagged PM2.5, time of day, station level and next-hour targets.
+    """Per station and hour with readings: what was known by then, and the next hour's targets.
 
-    ``next_pm25`` is the next hour's mean; ``next_alert`` whether the next
-    hour's means breach any alert limit (null when the next hour is unknown).
+    For each pollutant: its latest mean, the station's mean so far, and the
+    latest value that was at least 1, 2, 5 and 23 hours old. Where a station has
+    none yet, the latest mean stands in and a flag says so; a pollutant never
+    measured is 0. ``next_pm25`` is the next hour's mean and ``next_alert``
+    whether that hour breaches any alert limit; both are null without readings in it.
     """
-    series = missing_hour_interpolation(readings)
-    other = (
-        timed_readings(readings)
-        .groupBy("station_id", F.date_trunc("hour", "t").alias("hour"))
-        .agg(F.avg("co2").alias("co2"), F.avg("o3").alias("o3"))
-    )
-    w = Window.partitionBy("station_id").orderBy("hour")
-    level = F.avg("pm25").over(Window.partitionBy("station_id"))
-    hod = F.hour("hour") * F.lit(2 * math.pi / 24)
-    df = series.join(other, ["station_id", "hour"], "left").select(
-        "station_id", "hour", "pm25", "co2", "o3",
-        *[F.lag("pm25", k - 1).over(w).alias(f"lag{k}") for k in LAGS],
-        F.sin(hod).alias("hour_sin"), F.cos(hod).alias("hour_cos"),
-        level.alias("station_level"),
-        F.lead("pm25").over(w).alias("next_pm25"),
-        F.lead("co2").over(w).alias("next_co2"),
-        F.lead("o3").over(w).alias("next_o3"),
-        F.lead("hour").over(w).alias("next_hour"),
-    )
-    consecutive = F.col("next_hour") == F.col("hour") + F.expr("INTERVAL 1 HOUR")
-    breach = (
-        F.coalesce(F.col("next_pm25") > ALERT_LIMITS["pm25"], F.lit(False))
-        | F.coalesce(F.col("next_co2") > ALERT_LIMITS["co2"], F.lit(False))
-        | F.coalesce(F.col("next_o3") > ALERT_LIMITS["o3"], F.lit(False))
-    )
-    return df.withColumn("next_pm25", F.when(consecutive, F.col("next_pm25"))).withColumn(
-        "next_alert", F.when(consecutive, breach.cast("double")))
+    hourly = timed_readings(readings).groupBy("station_id", F.date_trunc("hour", "t").alias("hour")).agg(
+        F.avg("pm2_5").alias("pm25"), F.avg("co2").alias("co2"), F.avg("o3").alias("o3"))
+    hourly = hourly.filter(F.coalesce(*POLLUTANTS).isNotNull()).withColumn("at", F.unix_seconds("hour"))
+    by_hour = Window.partitionBy("station_id").orderBy("at")
+    so_far = by_hour.rangeBetween(Window.unboundedPreceding, 0)
+    columns = {}
+    for p in POLLUTANTS:
+        now = F.coalesce(F.last(p, ignorenulls=True).over(so_far), F.lit(0.0))
+        columns |= {f"{p}_now": now, f"{p}_level": F.coalesce(F.avg(p).over(so_far), F.lit(0.0))}
+        for k in LAGS:
+            old = F.last(p, ignorenulls=True).over(by_hour.rangeBetween(Window.unboundedPreceding, -3600 * k))
+            columns |= {f"{p}_lag{k}": F.coalesce(old, now), f"{p}_missing{k}": old.isNull().cast("double")}
+    angle = F.hour("hour") * F.lit(2 * math.pi / 24)
+    follows = F.lead("at").over(by_hour) == F.col("at") + 3600
+    breach = F.lit(False)
+    for p in POLLUTANTS:
+        breach = breach | F.coalesce(F.lead(p).over(by_hour) > ALERT_LIMITS[p], F.lit(False))
+    return hourly.select(
+        "station_id", "hour", *POLLUTANTS, *(c.alias(name) for name, c in columns.items()),
+        F.sin(angle).alias("hour_sin"), F.cos(angle).alias("hour_cos"),
+        F.when(follows, F.lead("pm25").over(by_hour)).alias("next_pm25"),
+        F.when(follows, breach.cast("double")).alias("next_alert"))
 
 
 def _assembled(features: DataFrame) -> DataFrame:
@@ -69,8 +68,7 @@ def _assembled(features: DataFrame) -> DataFrame:
     The checkpoint in the shared folder keeps each iteration from re-running
     the aggregation and window lineage, and survives the loss of an executor.
     """
-    ready = features.na.drop(subset=FEATURES)
-    return cut_lineage(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(ready))
+    return cut_lineage(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features))
 
 
 def _split_by_time(rows: DataFrame, holdout_hours: int):
@@ -81,7 +79,7 @@ def _split_by_time(rows: DataFrame, holdout_hours: int):
 
 def fit_forecaster(readings: DataFrame, holdout_hours: int = 0, rows: DataFrame | None = None):
     """Fit next-hour PM2.5 regression; returns (model, assembled rows, test rows)."""
-    rows = rows if rows is not None else _assembled(hourly_features(readings))
+    rows = rows if rows is not None else _assembled(hourly_features(readings).filter(F.col("pm25").isNotNull()))
     labelled = rows.filter(F.col("next_pm25").isNotNull())
     train, test = _split_by_time(labelled, holdout_hours) if holdout_hours else (labelled, None)
     model = LinearRegression(featuresCol="features", labelCol="next_pm25", regParam=0.01,
@@ -89,27 +87,23 @@ def fit_forecaster(readings: DataFrame, holdout_hours: int = 0, rows: DataFrame
     return model, rows, test
 
 
-FORECAST_DDL = "station_id string, forecast_hour timestamp, last_pm25 double, pm25_forecast double"
-RISK_DDL = "station_id string, scored_hour timestamp, risk double, alert_expected boolean"
-
-
 def _too_little_history(rows: DataFrame, label: str) -> bool:
-    """True when no station hour has a full set of lagged features and a next-hour label."""
+    """True when no station hour has a next-hour label."""
     return rows.filter(F.col(label).isNotNull()).isEmpty()
 
 
 def pm25_next_hour_forecast(readings: DataFrame) -> DataFrame:
     """Each station's predicted PM2.5 mean for the hour after its last hour of data.
 
-    Empty when no station has a day of hourly history to learn from.
+    When no station has two hours in a row to learn from, the last mean is the forecast.
     """
-    rows = _assembled(hourly_features(readings))
-    if _too_little_history(rows, "next_pm25"):
-        return readings.sparkSession.createDataFrame([], FORECAST_DDL)
-    model, rows, _ = fit_forecaster(readings, rows=rows)
+    rows = _assembled(hourly_features(readings).filter(F.col("pm25").isNotNull()))
     last = rows.withColumn("_last", F.max("hour").over(Window.partitionBy("station_id"))).filter(
         F.col("hour") == F.col("_last"))
-    scored = model.transform(last)
+    if _too_little_history(rows, "next_pm25"):
+        scored = last.withColumn("prediction", F.col("pm25"))
+    else:
+        scored = fit_forecaster(readings, rows=rows)[0].transform(last)
     return scored.select(
         "station_id",
         (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"),
@@ -131,18 +125,20 @@ def fit_alert_classifier(readings: DataFrame, holdout_hours: int = 0, rows: Data
 def alert_risk_classifier(readings: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Risk that each station's next hourly mean breaches a limit, scored on its latest hour.
 
-    Empty when no station has a day of hourly history to learn from.
+    When no station has two hours in a row to learn from, the risk is 1 while a limit is breached, else 0.
     """
     rows = _assembled(hourly_features(readings))
-    if _too_little_history(rows, "next_alert"):
-        return readings.sparkSession.createDataFrame([], RISK_DDL)
-    model, rows, _ = fit_alert_classifier(readings, rows=rows)
     last = rows.withColumn("_last", F.max("hour").over(Window.partitionBy("station_id"))).filter(
         F.col("hour") == F.col("_last"))
-    scored = model.transform(last)
-    probs = vector_to_array("probability")
-    # A model trained without any breaching hour knows a single class.
-    p = F.when(F.size(probs) > 1, probs[1]).otherwise(F.lit(0.0))
+    if _too_little_history(rows, "next_alert"):
+        scored = last
+        breached = [F.coalesce(F.col(name) > ALERT_LIMITS[name], F.lit(False)) for name in POLLUTANTS]
+        p = (breached[0] | breached[1] | breached[2]).cast("double")
+    else:
+        scored = fit_alert_classifier(readings, rows=rows)[0].transform(last)
+        probs = vector_to_array("probability")
+        # A model trained without any breaching hour knows a single class.
+        p = F.when(F.size(probs) > 1, probs[1]).otherwise(F.lit(0.0))
     return scored.select(
         "station_id",
         (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("scored_hour"),

@@ -21,6 +21,13 @@ DEFAULT_SYSTEM = "Sistema de Monitoramento da Qualidade do Ar"
 # Microsecond timestamps so a CSV round trip returns the exact instant.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 BOM = "﻿"
+# Blanks around names stay, and an empty text differs from null (which is written as nothing).
+CSV_OPTIONS = {
+    "header": "true", "timestampFormat": CSV_TIMESTAMP_FORMAT,
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001"}
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def annotate_report(df: DataFrame, system: str = DEFAULT_SYSTEM, at=None) -> DataFrame:
@@ -62,17 +69,16 @@ def write_csv_report(rows: DataFrame, path: str, single_file: bool = False,
     out = rows.withColumnRenamed(first, BOM + first) if bom else rows
     if single_file:
         out = out.coalesce(1)
-    (out.write.mode("overwrite").option("header", True)
-     .option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path))
-    return (rows.sparkSession.read.schema(REPORT_DDL).option("header", True)
-            .option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path))
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return rows.sparkSession.read.schema(REPORT_DDL).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def write_json_report(rows: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Write JSON lines, one object per row with null fields kept; return the rows read back."""
     out = rows.coalesce(1) if single_file else rows
-    out.write.mode("overwrite").option("ignoreNullFields", False).json(path)
-    return rows.sparkSession.read.schema(REPORT_DDL).json(path)
+    (out.write.mode("overwrite").option("ignoreNullFields", False)
+     .option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path))
+    return rows.sparkSession.read.schema(REPORT_DDL).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
 
 
 def export_report(readings: DataFrame, path: str, fmt: str = "csv", at=None,

@@ -53,7 +53,7 @@ def snapshots_from_windows(windows: DataFrame) -> DataFrame:
 
 
 def station_view(snapshots: DataFrame, latest=None, stable_pct: float = STABLE_PCT,
-                 lookback: int | None = LOOKBACK_SECONDS) -> DataFrame:
+                 lookback: int | None = None) -> DataFrame:
     """Station rows of the latest snapshot with trend against the same keys' previous one and AQI.
 
     ``snapshots`` is any snapshot table (``snapshot_id``, five keys, means):
@@ -93,7 +93,7 @@ def filtered_station_view(readings: DataFrame, city: str = "Porto Anil",
 
 
 def city_view(snapshots: DataFrame, latest=None, stable_pct: float = STABLE_PCT,
-              lookback: int | None = LOOKBACK_SECONDS) -> DataFrame:
+              lookback: int | None = None) -> DataFrame:
     """Per city of the latest snapshot: counts, means, PM2.5 range, AQI, WHO compliance, trend.
 
     Works on any snapshot table; the trend compares with the city's nearest
@@ -129,16 +129,20 @@ def city_summary_keyed(readings: DataFrame) -> DataFrame:
 
 
 def environmental_goals(readings: DataFrame, goals=GOALS) -> DataFrame:
-    """Network progress towards each pollutant goal in the latest snapshot.
+    """Network progress towards each pollutant goal in the latest snapshot."""
+    return goals_view(station_batch_averages(latest_batch_rows(readings)), goals)
+
+
+def goals_view(rows: DataFrame, goals=GOALS) -> DataFrame:
+    """Network progress towards each pollutant goal from one snapshot's station rows.
 
     Three rows always exist, even for empty input (with null current).
     """
-    rows = station_batch_averages(latest_batch_rows(readings))
     network = rows.agg(
         F.avg("avg_PM2_5").alias("pm25"), F.avg("avg_CO2").alias("co2"),
         F.avg("avg_O3").alias("o3"))
     current = network.unpivot([], ["pm25", "co2", "o3"], "pollutant", "current")
-    table = goals_frame(readings.sparkSession, goals)
+    table = goals_frame(rows.sparkSession, goals)
     joined = table.join(F.broadcast(current), "pollutant", "left")
     cur = F.col("current")
     return joined.select(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aerolens.functions.pollutants import nan_to_null
 from aerolens.operators import approx
+from aerolens.operators.cleaning import timed_readings
 from aerolens.plans import models
 from aerolens.sources.tables import read_readings
 from support import data_dir
@@ -56,9 +57,16 @@ def test_forecaster_beats_persistence_on_held_out_hours(spark):
     model, _, test = models.fit_forecaster(df, holdout_hours=12)
     scored = model.transform(test)
     rmse = RegressionEvaluator(labelCol="next_pm25", metricName="rmse").evaluate(scored)
-    naive = RegressionEvaluator(labelCol="next_pm25", predictionCol="lag1", metricName="rmse").evaluate(
+    naive = RegressionEvaluator(labelCol="next_pm25", predictionCol="pm25", metricName="rmse").evaluate(
         scored)
-    assert rmse <= naive * 1.05
+    assert test.count() > 0 and rmse < naive
+
+
+def test_every_station_with_a_mean_is_scored(spark):
+    df = read_readings(spark, data_dir("sf0.001"))
+    stations = timed_readings(df).filter("pm2_5 is not null").select("station_id").distinct().count()
+    for result in (models.pm25_next_hour_forecast(df), models.alert_risk_classifier(df)):
+        assert result.count() >= stations and result.select("station_id").distinct().count() == result.count()
 
 
 def test_alert_classifier_ranks_held_out_hours(spark):
@@ -72,7 +80,7 @@ def test_clusters_cover_every_station(spark):
     df = read_readings(spark, data_dir("sf0.01"))
     got = models.station_profile_clusters(df, k=3).collect()
     stations = df.filter("station_id is not null").select("station_id").distinct().count()
-    assert len(got) <= stations and len({r["cluster"] for r in got}) <= 3
+    assert 0 < len(got) <= stations and len({r["cluster"] for r in got}) <= 3
     assert all(0 <= r["peak_hour"] < 24 for r in got)
 
 
@@ -98,6 +106,8 @@ def test_alert_risk_without_any_breach_in_training(spark):
                     co2=400.0, o3=30.0) for h in range(40) for m in (5, 35)]
     got = models.alert_risk_classifier(readings_df(spark, rows)).collect()
     assert len(got) == 1 and got[0]["alert_expected"] is False and 0.0 <= got[0]["risk"] <= 1.0
-    short = readings_df(spark, rows[:20])
-    assert models.alert_risk_classifier(short).count() == 0
-    assert models.pm25_next_hour_forecast(short).count() == 0
+    # A station with ten hours, or only one, is scored as well.
+    for n in (20, 1):
+        short = readings_df(spark, rows[:n])
+        assert models.alert_risk_classifier(short).first()["alert_expected"] is False
+        assert 8.0 < models.pm25_next_hour_forecast(short).first()["pm25_forecast"] < 16.0
