@@ -22,9 +22,6 @@ from aerolens.operators.snapshots import (
 )
 from aerolens.operators.trends import STABLE_PCT, previous_values_for
 
-# How far back (in snapshot-id seconds) views first look for a key's previous
-# snapshot; older history is searched only for keys not found in this span.
-LOOKBACK_SECONDS = 86400
 from aerolens.schema import STATION_KEYS
 
 STATION_VIEW_COLUMNS = [
