@@ -12,6 +12,7 @@ from aerolens.operators import approx, cities, snapshots
 from aerolens.operators.timeseries import hourly_history
 from aerolens.plans import views
 from aerolens.plans.jobs import batch_snapshot_backfill, stored_snapshots
+from aerolens.plans.stream_queries import stream_station_windows
 from aerolens.schema import STATION_KEYS
 from aerolens.session import run_dir
 from aerolens.sources.tables import read_readings
@@ -31,6 +32,11 @@ def station_view_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame
     return views.station_view(_stored(spark, data_dir)[0])
 
 
+def station_view_from_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current station rows with trend and index, read from the windows that the streaming job has stored."""
+    return views.station_view(views.snapshots_from_windows(stream_station_windows(spark, data_dir)))
+
+
 def city_view_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """City summary of the latest snapshot, read from the stored averages."""
     return views.city_view(_stored(spark, data_dir)[0])

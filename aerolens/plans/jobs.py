@@ -48,7 +48,7 @@ def _clock(at) -> dt.datetime:
     return utc_clock(at)
 
 
-def _replace_partitions(df: DataFrame, path: str, column: str, cluster: bool = False) -> None:
+def replace_partitions(df: DataFrame, path: str, column: str, cluster: bool = False) -> None:
     """Write ``df`` partitioned by ``column``, replacing only the partitions it holds.
 
     ``cluster`` first gathers each partition value's rows into one task, so
@@ -89,11 +89,11 @@ def batch_snapshot_cycle(readings: DataFrame, output_root: str, at=None) -> Data
         return _snapshot_rows(latest, at)
     snapshot_id = snapshot[0]
     avg_path, alert_path = f"{output_root}/averages", f"{output_root}/alerts"
-    _replace_partitions(_snapshot_rows(latest, at), avg_path, "snapshot_id")
+    replace_partitions(_snapshot_rows(latest, at), avg_path, "snapshot_id")
     written = _read_snapshots(spark, avg_path).filter(F.col("snapshot_id") == F.lit(snapshot_id))
     alerts = written.filter(is_alert())
     if not alerts.isEmpty():
-        _replace_partitions(alerts, alert_path, "snapshot_id")
+        replace_partitions(alerts, alert_path, "snapshot_id")
     elif path_exists(spark, f"{alert_path}/snapshot_id={snapshot_id}"):
         _clear_partitions(written, alert_path, "snapshot_id", [snapshot_id])
     return written.select(*SNAPSHOT_COLUMNS)
@@ -109,7 +109,7 @@ def batch_snapshot_backfill(readings: DataFrame, output_root: str, at=None) -> D
     """
     spark = readings.sparkSession
     avg_path, alert_path = f"{output_root}/averages", f"{output_root}/alerts"
-    _replace_partitions(_snapshot_rows(readings, at), avg_path, "snapshot_id", cluster=True)
+    replace_partitions(_snapshot_rows(readings, at), avg_path, "snapshot_id", cluster=True)
     batches = cut_lineage(readings.select(F.col("batch_id").alias("snapshot_id")).distinct())
     written = _read_snapshots(spark, avg_path).join(batches, "snapshot_id", "left_semi")
     alerts = written.filter(is_alert())
@@ -122,7 +122,7 @@ def batch_snapshot_backfill(readings: DataFrame, output_root: str, at=None) -> D
             .join(alerts.select(*ids).distinct(), ids, "left_anti")
         )
         _clear_partitions(written, alert_path, "snapshot_id", sorted(r[0] for r in stale.collect()))
-    _replace_partitions(alerts, alert_path, "snapshot_id", cluster=True)
+    replace_partitions(alerts, alert_path, "snapshot_id", cluster=True)
     return written.select(*SNAPSHOT_COLUMNS)
 
 
@@ -151,7 +151,7 @@ def readings_curated_load(readings: DataFrame, output_root: str) -> DataFrame:
     )
     table, quarantine = f"{output_root}/curated", f"{output_root}/quarantine"
     # Rebalancing lets the number of files follow the size of each day.
-    _replace_partitions(accepted.hint("rebalance", "reading_date"), table, "reading_date")
+    replace_partitions(accepted.hint("rebalance", "reading_date"), table, "reading_date")
     rejected.write.mode("overwrite").parquet(quarantine)
     return spark.read.schema(accepted.schema).parquet(table).select(*READINGS_COLUMNS, "reading_date")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolens.session import run_dir
-from aerolens.streaming import jobs
+from aerolens.streaming import jobs, notifications
 from aerolens.streaming.sources import landing_lines_stream, readings_stream
 
 
@@ -76,6 +76,14 @@ def stream_latest_station_state(spark: SparkSession, data_dir: str) -> DataFrame
     return jobs.read_latest_station_state(spark, f"{root}/out")
 
 
+def stream_alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream: one event when a station enters alert and one when it leaves."""
+    root = run_dir(spark, "stream_alert_notifications")
+    q = notifications.start_alert_notifications(readings_stream(spark, data_dir), f"{root}/out", f"{root}/chk")
+    jobs.drain(q)
+    return notifications.read_alert_notifications(spark, f"{root}/out")
+
+
 def stream_legacy_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream: legacy CSV lines parsed as they land, with quarantine."""
     from aerolens.operators.legacy_csv import TYPED_COLUMNS, parse_landing_lines

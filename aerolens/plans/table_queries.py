@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolens.operators import (
-    anomalies, approx, cities, cleaning, filters, joins, quality, snapshots, timeseries, trends,
+    anomalies, approx, cities, cleaning, filters, joins, quality, registry, snapshots, timeseries, trends,
     windows,
 )
 from aerolens.plans import views
@@ -321,6 +321,26 @@ def readings_curated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return job(_r(spark, data_dir), run_dir(spark, "readings_curated_load"))
 
 
+def measurement_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed readings and legacy lines in one day-partitioned history without repeats, with quarantine."""
+    from aerolens.plans.history import measurement_history_load as job
+    from aerolens.session import run_dir
+    from aerolens.sources.tables import read_landing_lines
+    return job(_r(spark, data_dir), read_landing_lines(spark, data_dir), run_dir(spark, "measurement_history_load"))
+
+
+def station_snapshots_by_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot means per registered station, however it was spelled; readings of no station go to a table."""
+    from aerolens.session import run_dir
+    readings, stations = _r(spark, data_dir), read_stations(spark, data_dir)
+    root = run_dir(spark, "station_snapshots_by_registry")
+    found = registry.recovered_ids(readings, stations)
+    found.write.parquet(f"{root}/recovered")
+    found = spark.read.schema(found.schema).parquet(f"{root}/recovered")
+    registry.unassigned_readings(readings, stations, found).write.parquet(f"{root}/unassigned")
+    return registry.station_snapshots_by_registry(readings, stations, found)
+
+
 def legacy_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse legacy CSV lines by each file's header; write typed rows and quarantine."""
     from aerolens.plans.jobs import legacy_csv_ingest as job
@@ -363,6 +383,11 @@ def alert_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Operations panels.
+def sensor_neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registered station: hourly PM2.5 compared with its nearest neighbours."""
+    return registry.sensor_neighbour_check(_r(spark, data_dir), read_stations(spark, data_dir))
+
+
 def network_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing batch: readings, station rows, alerting rows and time span."""
     return snapshots.network_status(_r(spark, data_dir))
