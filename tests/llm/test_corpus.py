@@ -122,6 +122,15 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert benchmark_leaks.without_leaks(docs, bench).count() == 4
 
 
+def test_leaks_in_any_case(spark):
+    item = "Am Morgen verkauft Frau Özil 12 süße Brötchen und später gibt Émile ihr auf der Straße 30 Äpfel für ihren Korb"
+    texts = [prose(20) + ". " + t for t in (item.upper(), item.lower(), item.upper().replace("30", "41"), prose(20).upper())]
+    bench = spark.createDataFrame([(7, item), (8, "3 + 4 = 7, 5 + 6 = 11, 8 + 9 = 17")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.share, r.exact) for r in benchmark_leaks.find_leaks(
+        table(spark, [*texts, "SUMS: 3 + 4 = 7, 5 + 6 = 11, 8 + 9 = 17"]), bench).collect()}
+    assert got == {(0, 7, 1.0, True), (1, 7, 1.0, True), (2, 7, 1.0, False), (4, 8, 1.0, True)}
+
+
 def test_url_rules_and_model(spark):
     urls = ["http://WWW.Example.com/en/1", "https://m.example.com/en/", "https://a.com/x?q=/en/", "http://b.net/fr/1#x", "http://b.net",
             "http://online-casino.test/slots", "http://library.test/books", None, "no scheme"]
