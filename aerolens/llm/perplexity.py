@@ -4,6 +4,9 @@ The model learns from trusted documents. Its counts are Spark tables, joined
 order by order into one probability for every 5-gram that occurs anywhere in
 the corpus. These probabilities are then joined with the texts shard by shard:
 a shard has a fixed size, so a task's memory does not grow with the model.
+
+A text is judged by its mean and by its worst short passage, since a few
+harmful words hardly change the mean of a long text.
 """
 
 from __future__ import annotations
@@ -26,6 +29,9 @@ SHARD_ROWS = 1 << 23  # 5-grams per shard: 96 MB of hashes and probabilities
 HELD_GRAMS = 1 << 21  # distinct 5-grams a counting task holds before it passes them on
 QUANTILE = 0.999  # of the trusted documents' perplexity, per language
 MARGIN = 1.1
+PASSAGE = 8  # characters
+PASSAGE_QUANTILE = 0.99  # of the trusted documents' worst passages, per language
+STEPS = 256  # log probabilities are kept in so many steps per unit
 
 _START = "\n" * (ORDER - 1)
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
@@ -112,57 +118,101 @@ def probabilities(trusted: DataFrame, needed: DataFrame, space: Workspace) -> Da
     return lower
 
 
-def _score(shard):
-    """Task side: per text the summed log probability of the shard's 5-grams, and its length."""
+def _look_up(shard):
+    """Task side: the log probability of every character of each text, in steps; 0 where the shard lacks its 5-gram."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, logs = shard.value
         for batch in batches:
-            total, length = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
+            length, found = np.zeros(batch.num_rows, np.int64), [np.zeros(0, np.int16)]
             for first, _, _, of, hashes in _grams(batch.column(1)):
                 unique, inverse = np.unique(hashes, return_inverse=True)
                 at = np.minimum(np.searchsorted(known, unique), len(known) - 1)
-                value = np.where(known[at] == unique, logs[at], 0.0)
+                found.append(np.where(known[at] == unique, logs[at], np.int16(0))[inverse])
                 n = int(of[-1]) + 1 if len(of) else 0
-                total[first:first + n] += np.bincount(of, value[inverse], n)
                 length[first:first + n] += np.bincount(of, minlength=n)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(total), pa.array(length)], ["doc_id", "log_p", "length"])
+            offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, np.concatenate(found))],
+                                             ["doc_id", "logs"])
 
     return run
 
 
+def _add_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task side: put each text's logs from all shards together; every character has one in one shard."""
+    for batch in batches:
+        whole = [row.values.flatten().to_numpy().reshape(len(row), -1).sum(0, dtype=np.int16) for row in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(whole, pa.list_(pa.int16()))], ["doc_id", "logs"])
+
+
+def worst_passages(surprise: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per text, the highest mean over ``PASSAGE`` characters in a row, or over the whole of a shorter text; 0 if empty."""
+    sizes = np.diff(offsets)
+    worst, full = np.zeros(len(sizes)), sizes > 0
+    if full.any():
+        sums = np.concatenate([[0], np.cumsum(surprise)])
+        end = np.minimum(np.arange(len(surprise)) + PASSAGE, np.repeat(offsets[1:], sizes))
+        begin = np.maximum(end - PASSAGE, np.repeat(offsets[:-1], sizes))
+        worst[full] = np.maximum.reduceat((sums[end] - sums[begin]) / (end - begin), offsets[:-1][full])
+    return worst
+
+
+def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task side: perplexity of each text and of its worst passage, null for an empty text."""
+    for batch in batches:
+        column = batch.column(1)
+        offsets = column.offsets.to_numpy().astype(np.int64)
+        surprise = column.values.to_numpy()[offsets[0]:offsets[-1]].astype(np.int64) * -1
+        offsets = offsets - offsets[0]
+        sizes, sums = np.diff(offsets), np.concatenate([[0], np.cumsum(surprise)])
+        means = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(sizes, 1)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), *(pa.array(np.exp(x / STEPS), mask=sizes == 0) for x in (means, worst_passages(surprise, offsets)))],
+            ["doc_id", "perplexity", "passage_perplexity"])
+
+
+SCORE_COLUMNS = "doc_id long, perplexity double, passage_perplexity double"
+
+
 def perplexities(docs: DataFrame, trusted: DataFrame, space: Workspace) -> DataFrame:
-    """(doc_id, perplexity per character) of all ``docs`` under a model of the ``trusted`` texts."""
+    """(doc_id, perplexity per character, that of the worst passage) of all ``docs`` under a model of the ``trusted`` texts."""
     spark = docs.sparkSession
     model = probabilities(space.table(gram_counts(trusted)), space.table(gram_counts(docs)), space)
     shards, parts = 1 + model.count() // SHARD_ROWS, []
+    texts = docs.select("doc_id", "text")
     for k in range(shards):
         rows = model.filter(F.pmod(F.xxhash64("gram"), F.lit(shards)) == k).toArrow()
         text = "".join(rows.column("gram").to_pylist())
         hashes = _hash(np.frombuffer(text.encode("utf-32-le"), np.uint32))[::ORDER]
         order = np.argsort(hashes)
-        if len(order):
-            shard = spark.sparkContext.broadcast((hashes[order], np.log(rows.column("p").to_numpy()[order]).astype(np.float32)))
-            parts.append(space.table(docs.select("doc_id", "text").mapInArrow(
-                _score(shard), "doc_id long, log_p double, length long")))
+        if not len(order):
+            continue
+        logs = np.round(np.log(rows.column("p").to_numpy()[order]) * STEPS).astype(np.int16)
+        look_up = _look_up(spark.sparkContext.broadcast((hashes[order], logs)))
+        if shards == 1:
+            return space.table(texts.mapInArrow(lambda batches: _sum_up(look_up(batches)), SCORE_COLUMNS))
+        parts.append(space.table(texts.mapInArrow(look_up, "doc_id long, logs array<smallint>")))
     if not parts:
-        return docs.select("doc_id", F.lit(None).cast("double").alias("perplexity"))
-    scored = parts[0]
+        return docs.select("doc_id", *(F.lit(None).cast("double").alias(c) for c in ("perplexity", "passage_perplexity")))
+    found = parts[0]
     for part in parts[1:]:
-        scored = scored.unionByName(part)
-    scored = scored.groupBy("doc_id").agg(F.sum("log_p").alias("log_p"), F.max("length").alias("length"))
-    return space.table(scored.select("doc_id", F.when(F.col("length") > 0, F.exp(-F.col("log_p") / F.col("length"))).alias("perplexity")))
+        found = found.unionByName(part)
+    return space.table(found.groupBy("doc_id").agg(F.collect_list("logs").alias("logs")).mapInArrow(
+        lambda batches: _sum_up(_add_shards(batches)), SCORE_COLUMNS))
 
 
-def judge_fluency(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
+def judge_fluency(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN,
+                  passage_quantile: float = PASSAGE_QUANTILE) -> DataFrame:
     """Keep the documents that read like the trusted ones of their language.
 
     ``docs`` needs a unique integer ``doc_id``, ``text`` and ``lang``,
-    ``trusted_ids`` a ``doc_id``. Returns doc_id, lang, perplexity, threshold
-    and kept. The model learns from three quarters of the trusted documents.
-    The others, which it has not seen, set the threshold: ``margin`` times a
-    quantile of their perplexity in that language, or in all languages where
-    it has none of them. Null and empty texts have no perplexity and are not
+    ``trusted_ids`` a ``doc_id``. Returns doc_id, lang, perplexity, threshold,
+    kept, and perplexity and threshold of the worst passage; a kept document
+    is within both. The model learns from three quarters of the trusted
+    documents. The others, which it has not seen, set the thresholds:
+    ``margin`` times a quantile of their perplexity in that language, and a
+    quantile of their worst passages, or those of all languages where it has
+    none of them. Null and empty texts have no perplexity and are not
     kept; without any trusted text, every other text is.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
@@ -171,14 +221,18 @@ def judge_fluency(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUA
         unseen = F.crc32(F.col("doc_id").cast("string")) % 4 == 0
         learned = texts_of(docs, trusted_ids.filter(~unseen))
         scored = docs.select("doc_id", "lang").join(perplexities(docs, learned, space), "doc_id")
-        limit = (F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("limit")
+        limits = [(F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("limit"),
+                  F.percentile_approx("passage_perplexity", passage_quantile, 10_000).alias("passage_limit")]
         trusted = scored.join(trusted_ids.filter(unseen), "doc_id", "left_semi")
-        overall = trusted.agg(limit).first()[0]
-        limits = trusted.groupBy("lang").agg(limit).withColumnRenamed("lang", "of_lang")
-        judged = scored.join(F.broadcast(limits) if limits.count() < 10_000 else limits, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
-        threshold = F.coalesce("limit", F.lit(overall).cast("double"))
-        return space.result(judged.select("doc_id", "lang", "perplexity", threshold.alias("threshold"), F.coalesce(
-            F.col("perplexity") <= F.coalesce(threshold, F.lit(float("inf"))), F.lit(False)).alias("kept")))
+        overall = trusted.agg(*limits).first()
+        by_lang = trusted.groupBy("lang").agg(*limits).withColumnRenamed("lang", "of_lang")
+        judged = scored.join(F.broadcast(by_lang) if by_lang.count() < 10_000 else by_lang, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
+        threshold, passage_threshold = (F.coalesce(c, F.lit(overall[c]).cast("double")) for c in ("limit", "passage_limit"))
+        within = [F.col(c) <= F.coalesce(t, F.lit(float("inf")))
+                  for c, t in (("perplexity", threshold), ("passage_perplexity", passage_threshold))]
+        return space.result(judged.select(
+            "doc_id", "lang", "perplexity", threshold.alias("threshold"), F.coalesce(within[0] & within[1], F.lit(False)).alias("kept"),
+            "passage_perplexity", passage_threshold.alias("passage_threshold")))
 
 
 def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,6 +159,18 @@ def test_perplexity_separates_noise_by_language(spark):
     assert got[85].perplexity is None
 
 
+def test_perplexity_finds_a_bad_passage_in_a_long_text(spark, monkeypatch):
+    texts = [prose(400) for _ in range(60)]
+    texts += [t[:900] + " xq#j%zxq " + t[900:] for t in texts[:5]] + ["", None, "ka"]
+    docs = table(spark, texts)
+    def judged(): return {r.doc_id: r for r in perplexity.judge_fluency(docs, docs.filter("doc_id < 60").select("doc_id")).collect()}
+    got = judged()
+    assert sum(got[i].kept for i in range(60)) >= 55 and not any(got[i].kept for i in range(60, 65))
+    assert all(got[i].perplexity <= got[i].threshold for i in range(60, 65)) and got[65].passage_perplexity is None
+    monkeypatch.setattr(perplexity, "SHARD_ROWS", 500)
+    assert judged() == got
+
+
 def test_token_totals_follow_changes_and_ignore_repeats(spark, tmp_dir):
     state = "struct<source:string,lang:string,tokenizer:string,n_tokens:bigint>"
     def change(*rows): return spark.createDataFrame(rows, f"before {state}, after {state}")
