@@ -13,6 +13,8 @@ anchor form a span; only suffixes at anchors are sorted.
    known common prefix again.
 3. In the merged order, common prefixes tell how far texts agree right of the
    anchor; together with the bytes left of it, that decides every window.
+4. Spans of an anchor that has too many for one task, as common boilerplate
+   does, are not merged: their windows are hashed and counted one by one.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.llm.storage import workspace
+from aerolens.llm.storage import Workspace, workspace
 from aerolens.llm.text_arrays import Texts, mix, texts
 from aerolens.sources.tables import table_path
 
@@ -228,6 +230,34 @@ def _merge_parts(length: int):
     return run
 
 
+def _hash_windows(length: int):
+    """Task side: every window of the wanted spans: its span, number in it, distance to the anchor, and hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            of, wanted = pc.list_parent_indices(batch.column(1)).to_numpy(), batch.column(1).flatten()
+            begin, windows, left_bytes, span = (wanted.field(k).to_numpy() for k in map(
+                wanted.type.get_field_index, ("begin", "windows", "left_bytes", "span")))
+            for piece in texts(batch.column(0)):
+                own = slice(*np.searchsorted(of, [piece.first, piece.first + len(piece)]))
+                count = windows[own]
+                number = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                at = np.repeat(piece.offsets[of[own] - piece.first] + begin[own], count) + number
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(span[own], count)), pa.array(number), pa.array(np.repeat(left_bytes[own], count) - number),
+                     pa.array(piece.hashes(at, at + length).view(np.int64))], ["span", "number", "place", "hash"])
+
+    return run
+
+
+def _count_windows(wanted: DataFrame, length: int, space: Workspace) -> DataFrame:
+    """First and last repeated window of spans, as ``_merge_parts`` finds them, without bringing an anchor's spans together."""
+    windows = wanted.mapInArrow(_hash_windows(length), "span long, number long, place long, hash long")
+    again = space.table(windows.groupBy("place", "hash").agg(F.count("*").alias("n")).filter("n > 1").drop("n"))
+    return space.table(windows.join(again, ["place", "hash"]).groupBy("span").agg(
+        F.min("number").alias("first"), F.max("number").alias("last")))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the repeated byte ranges out of each text."""
     for batch in batches:
@@ -266,12 +296,19 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         distinct = space.table(found.groupBy(*key, "windows", "left_bytes").agg(
             F.count("*").alias("copies"), F.min(F.struct("doc_id", "begin")).alias("at")))
         shared = distinct.groupBy("anchor").agg(F.count("*").alias("spans")).filter("spans > 1")
-        unclear = space.table(distinct.join(shared, "anchor", "left_semi").groupBy(F.col("at.doc_id").alias("doc_id")).agg(
-            F.collect_list(F.struct("anchor", "span", F.col("at.begin").alias("begin"), "windows", "left_bytes")).alias("wanted")))
-        size = unclear.agg(F.sum(F.size("wanted"))).first()[0] or 0
-        parts = 1 + size * (length + length // 2) // PART_BYTES
-        runs = docs.join(unclear, "doc_id").select("text", "wanted").mapInArrow(_send_runs(length, parts), RUN_COLUMNS)
+        span_bytes = length + length // 2
+        crowded = F.col("spans") > PART_BYTES // span_bytes
+        wanted = F.struct("anchor", "span", F.col("at.begin").alias("begin"), "windows", "left_bytes")
+        unclear = space.table(distinct.join(shared, "anchor").groupBy(F.col("at.doc_id").alias("doc_id")).agg(
+            F.collect_list(F.when(~crowded, wanted)).alias("wanted"), F.collect_list(F.when(crowded, wanted)).alias("crowded")))
+        size, n_crowded = (x or 0 for x in unclear.agg(F.sum(F.size("wanted")), F.sum(F.size("crowded"))).first())
+        parts = 1 + size * span_bytes // PART_BYTES
+        runs = (docs.join(unclear.filter("size(wanted) > 0"), "doc_id").select("text", "wanted")
+                .mapInArrow(_send_runs(length, parts), RUN_COLUMNS))
         merged = space.table(runs.groupBy("part").applyInArrow(_merge_parts(length), "span long, first long, last long"))
+        if n_crowded:
+            merged = merged.unionByName(_count_windows(
+                docs.join(unclear.filter("size(crowded) > 0"), "doc_id").select("text", "crowded"), length, space))
         repeats = (distinct.filter("copies > 1").select("span", F.lit(0).cast("long").alias("first"),
                                                         (F.col("windows") - 1).alias("last"))
                    .unionByName(merged).groupBy("span").agg(F.min("first").alias("first"), F.max("last").alias("last")))

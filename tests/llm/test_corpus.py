@@ -66,6 +66,24 @@ def test_cut_repeats_equals_window_counts(spark):
         assert got[k] == (kept, len(gone), sum(i - 1 not in gone for i in gone))
 
 
+def test_common_boilerplate_is_not_merged_in_one_task(spark, monkeypatch):
+    common = prose(20)[:58]
+    docs = table(spark, [prose(12) + common + (" and so on" if i % 3 else "") + prose(12) for i in range(60)])
+    expected = {tuple(r) for r in repeated_text.cut_repeats(docs, 60).collect()}
+    merge = repeated_text._merge_parts
+
+    def bounded(length):
+        def run(part):
+            assert sum(map(len, part.column("span").to_pylist())) <= 30
+            return merge(length)(part)
+        return run
+
+    monkeypatch.setattr(repeated_text, "_merge_parts", bounded)
+    monkeypatch.setattr(repeated_text, "PART_BYTES", 900)
+    assert {tuple(r) for r in repeated_text.cut_repeats(docs, 60).collect()} == expected
+    assert sum(r[2] > 0 for r in expected) >= 40
+
+
 def test_merge_runs_orders_and_shares_prefixes():
     strings = [bytes(random.choices(b"ab", k=random.randrange(12))) for _ in range(200)]
     runs = [sorted(strings[i::7]) for i in range(7)]
