@@ -23,6 +23,7 @@ from aerolens.llm.storage import Workspace, workspace
 from aerolens.sources.tables import table_path
 
 TRAINING_ROWS = 4_000  # labelled documents the classifier is fitted on, chosen by a hash of their id
+DOMAIN_ROWS = 50  # of a rare domain, even if its share of the training rows is less
 TOLERANCE = 1e-3  # largest accepted gap between a domain's tokens and its target, as a share of all tokens
 MAX_STEPS = 60
 STEPS_PER_TABLE = 10  # steps kept in one expression before the rates are stored
@@ -35,14 +36,18 @@ def domain_probabilities(docs: DataFrame, labels: DataFrame, space: Workspace, r
                          ) -> tuple[DataFrame, list[str]]:
     """(doc_id, n_tokens, p: a probability per domain) for every document, and the domains' names.
 
-    ``labels`` (doc_id, domain) names the domain of some documents, of which at
-    most ``rows`` are learned from.
+    ``labels`` (doc_id, domain) names the domain of some documents, of which
+    about ``rows`` are learned from: each domain's share of them, but of a rare
+    domain about ``DOMAIN_ROWS``, or all it has.
     """
     words = docs.select("doc_id", F.split(F.translate(F.coalesce("text", F.lit("")), "\n\t\r", "   "), " ").alias("words"))
-    chosen = (labels.filter("domain is not null").select("doc_id", F.col("domain").cast("string").alias("domain"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(rows))
-    chosen = space.table(chosen)
-    domains = sorted(r.domain for r in chosen.select("domain").distinct().collect())
+    labels = labels.filter("domain is not null").select("doc_id", F.col("domain").cast("string").alias("domain"))
+    sizes = space.table(labels.groupBy("domain").agg(F.count("*").alias("n")))
+    known = {r.domain: r.n for r in sizes.collect()}
+    domains, total = sorted(known), sum(known.values())
+    quota = F.greatest(F.lit(DOMAIN_ROWS), F.ceil(F.col("n") * F.lit(min(1.0, rows / max(1, total)))))
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
+    chosen = space.table(labels.join(F.broadcast(sizes), "domain").filter(chance < quota / F.col("n")).select("doc_id", "domain"))
     counted = words.select("doc_id", "words", F.size(F.array_remove("words", "")).cast("long").alias("n_tokens"))
     if len(domains) < 2:
         certain = F.array(*[F.lit(1.0)] * len(domains)).cast("array<double>")

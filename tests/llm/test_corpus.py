@@ -169,6 +169,16 @@ def test_mixture_reaches_its_targets(spark):
     assert {r.rate for r in source_mixing.mix_domains(docs, labels.limit(0), {"z": 1}).collect()} == {1.0}
 
 
+def test_mixture_learns_rare_domains(spark):
+    rare = "xxhash64(doc_id) > 9000000000000000000"  # a few documents, not among those with the lowest hashes
+    docs = spark.range(600).withColumnRenamed("id", "doc_id").selectExpr("doc_id", f"repeat(if({rare}, 'zi zu ', 'da do '), 9) as text")
+    labels = docs.selectExpr("doc_id", f"if({rare}, 'z', 'd') as domain")
+    with source_mixing.workspace(spark, "test") as space:
+        found, domains = source_mixing.domain_probabilities(docs, labels, space, rows=20)
+        p = found.join(labels, "doc_id").groupBy("domain").agg({"p": "min"}).collect()
+    assert domains == ["d", "z"] and {r.domain: r[1][0] > 0.5 for r in p} == {"d": True, "z": False}
+
+
 def test_perplexity_separates_noise_by_language(spark):
     texts = [prose(60) for _ in range(80)] + ["".join(random.choices("xq#j%z", k=300)) for _ in range(5)] + [None, ""]
     docs = table(spark, texts)
