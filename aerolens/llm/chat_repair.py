@@ -18,7 +18,6 @@ import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,35 +119,40 @@ def _walk_back(pointers: bytes, end: int) -> tuple[list[str], int]:
     return edits[::-1], end
 
 
-def _solve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Edits of each conversation; a long one gives its parts' pointers instead, and where it ended."""
-    pack = lru_cache(maxsize=1 << 16)(_pack)
-    current, state, pointers, first, done = None, _START, bytearray(), 1, []
-
-    def close() -> None:
-        end, inserted = _finish(state)
-        if first == 1:
-            edits, _ = _walk_back(bytes(pointers), end)
-            done.append((current, 1, edits + [inserted], None, None))
-        else:
-            done.append((current, first, [inserted], bytes(pointers), end))
-
-    for frame in frames:
-        for conv_id, kind in zip(frame["conv_id"].tolist(), frame["kind"].tolist()):
-            if conv_id != current:
-                if current is not None:
-                    close()
-                current, state, pointers, first = conv_id, _START, bytearray(), 1
-            if len(pointers) == 8 * PART:
-                done.append((current, first, None, bytes(pointers), None))
-                pointers, first = bytearray(), first + PART
-            state, moves = _advance(state, kind)
-            pointers += pack(moves)
-        yield pd.DataFrame(done, columns=["conv_id", "first", "edits", "pointers", "ended"]).astype({"ended": "Int32"})
-        done = []
-    if current is not None:
-        close()
-        yield pd.DataFrame(done, columns=["conv_id", "first", "edits", "pointers", "ended"]).astype({"ended": "Int32"})
+def _solve(part: int):
+    """Edits of each conversation; one longer than ``part`` turns gives its parts' pointers instead, and where it ended."""
+    names = ["conv_id", "first", "edits", "pointers", "ended"]
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pack = lru_cache(maxsize=1 << 16)(_pack)
+        current, state, pointers, first, done = None, _START, bytearray(), 1, []
+
+        def close() -> None:
+            end, inserted = _finish(state)
+            if first == 1:
+                edits, _ = _walk_back(bytes(pointers), end)
+                done.append((current, 1, edits + [inserted], None, None))
+            else:
+                done.append((current, first, [inserted], bytes(pointers), end))
+
+        for frame in frames:
+            for conv_id, kind in zip(frame["conv_id"].tolist(), frame["kind"].tolist()):
+                if conv_id != current:
+                    if current is not None:
+                        close()
+                    current, state, pointers, first = conv_id, _START, bytearray(), 1
+                if len(pointers) == 8 * part:
+                    done.append((current, first, None, bytes(pointers), None))
+                    pointers, first = bytearray(), first + part
+                state, moves = _advance(state, kind)
+                pointers += pack(moves)
+            yield pd.DataFrame(done, columns=names).astype({"ended": "Int32"})
+            done = []
+        if current is not None:
+            close()
+            yield pd.DataFrame(done, columns=names).astype({"ended": "Int32"})
+
+    return run
 
 
 def _follow(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -185,18 +189,19 @@ def _initial() -> Column:
     return F.when(letter.isin("s", "u", "a"), letter).otherwise("?")
 
 
-def repair_edits(judged: DataFrame) -> DataFrame:
+def repair_edits(judged: DataFrame, part: int = PART) -> DataFrame:
     """The cheapest repair of every conversation, as one row per edit in order.
 
     ``judged`` comes from ``judged_turns``. Returns conv_id, place (of the turn
     that the edit belongs to or precedes), step (order within a place), edit
     (K keep, R new role, D delete, I insert), role and text (null for D). Of
-    equally cheap repairs, the one whose edits sort first is taken.
+    equally cheap repairs, the one whose edits sort first is taken. ``part`` is
+    the number of turns whose pointers a task holds at once.
     """
     with workspace(judged.sparkSession, "chat_repair") as space:
         fault = F.when(F.col("fault").isin("blank", "duplicate"), "x").when(F.col("fault") == "truncated", "t").otherwise("-")
         kinds = judged.select("conv_id", "place", F.concat(_initial(), fault).alias("kind"))
-        solved = space.table(kinds.repartition("conv_id").sortWithinPartitions("conv_id", "place").mapInPandas(_solve, _SOLVED))
+        solved = space.table(kinds.repartition("conv_id").sortWithinPartitions("conv_id", "place").mapInPandas(_solve(part), _SOLVED))
         long_ones = (solved.filter("pointers is not null").repartition("conv_id").sortWithinPartitions("conv_id", F.desc("first"))
                      .mapInPandas(_follow, "conv_id long, first long, edits array<string>"))
         edits = (solved.filter("pointers is null").select("conv_id", "first", "edits").unionByName(long_ones)
