@@ -1,4 +1,4 @@
-"""Batch jobs that write tables: snapshot cycles, backfills and curated loads.
+"""Batch jobs that write tables: snapshot cycles, backfills and legacy ingestion.
 
 Every job takes the DataFrame it works on and an output folder, writes with
 Spark's writers only, and returns what it wrote, read back from storage.
@@ -13,11 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.functions.pollutants import nan_to_null
-from aerolens.functions.timefmt import event_time, utc_clock
+from aerolens.functions.timefmt import utc_clock
 from aerolens.operators.legacy_csv import TYPED_COLUMNS, parse_landing_lines
 from aerolens.operators.snapshots import is_alert, station_batch_averages
-from aerolens.schema import POLLUTANTS, READINGS_COLUMNS, STATION_KEYS
+from aerolens.schema import STATION_KEYS
 from aerolens.session import cut_lineage
 from aerolens.sources.files import latest_file_rows
 from aerolens.sources.storage import path_exists
@@ -61,12 +60,9 @@ def replace_partitions(df: DataFrame, path: str, column: str, cluster: bool = Fa
      .partitionBy(column).parquet(path))
 
 
-def _clear_partitions(df_schema_source: DataFrame, path: str, column: str, values) -> None:
-    """Replace the given partitions of a table with no rows."""
-    empty = df_schema_source.drop(column).limit(0)
-    for value in values:
-        empty.write.mode("overwrite").parquet(f"{path}/{column}={value}")
-
+def _clear_partition(like: DataFrame, path: str, column: str, value) -> None:
+    """Replace one partition of a table with no rows."""
+    like.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 def _snapshot_rows(readings: DataFrame, at) -> DataFrame:
     return station_batch_averages(readings).withColumn(
@@ -95,7 +91,7 @@ def batch_snapshot_cycle(readings: DataFrame, output_root: str, at=None) -> Data
     if not alerts.isEmpty():
         replace_partitions(alerts, alert_path, "snapshot_id")
     elif path_exists(spark, f"{alert_path}/snapshot_id={snapshot_id}"):
-        _clear_partitions(written, alert_path, "snapshot_id", [snapshot_id])
+        _clear_partition(written, alert_path, "snapshot_id", snapshot_id)
     return written.select(*SNAPSHOT_COLUMNS)
 
 
@@ -104,58 +100,27 @@ def batch_snapshot_backfill(readings: DataFrame, output_root: str, at=None) -> D
 
     Per-batch station means go to an averages table and breaching rows to an
     alerts table, both partitioned by ``snapshot_id``. A rerun replaces the
-    partitions it recomputes; alert partitions of recomputed snapshots that
-    no longer breach are emptied.
+    partitions it recomputes; snapshots that no longer breach lose their
+    alert rows.
     """
     spark = readings.sparkSession
     avg_path, alert_path = f"{output_root}/averages", f"{output_root}/alerts"
     replace_partitions(_snapshot_rows(readings, at), avg_path, "snapshot_id", cluster=True)
     batches = cut_lineage(readings.select(F.col("batch_id").alias("snapshot_id")).distinct())
-    written = _read_snapshots(spark, avg_path).join(batches, "snapshot_id", "left_semi")
+    stored = _read_snapshots(spark, avg_path)
+    written = stored.join(batches, "snapshot_id", "left_semi")
     alerts = written.filter(is_alert())
-    if path_exists(spark, alert_path):
-        # Alert partitions of snapshots recomputed in this run that no longer breach.
-        ids = ["snapshot_id"]
-        stale = (
-            _read_snapshots(spark, alert_path).select(*ids).distinct()
-            .join(written.select(*ids).distinct(), ids, "left_semi")
-            .join(alerts.select(*ids).distinct(), ids, "left_anti")
-        )
-        _clear_partitions(written, alert_path, "snapshot_id", sorted(r[0] for r in stale.collect()))
-    replace_partitions(alerts, alert_path, "snapshot_id", cluster=True)
+    if path_exists(spark, alert_path) and not (
+            _read_snapshots(spark, alert_path).select("snapshot_id").distinct().join(batches, "snapshot_id", "left_semi")
+            .join(alerts.select("snapshot_id"), "snapshot_id", "left_anti")).isEmpty():
+        # Replacing partitions cannot empty one, so the table is written anew from all averages, in one job.
+        (stored.filter(is_alert()).repartition("snapshot_id").write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("snapshot_id").parquet(alert_path))
+    else:
+        replace_partitions(alerts, alert_path, "snapshot_id", cluster=True)
     return written.select(*SNAPSHOT_COLUMNS)
 
 
-def readings_curated_load(readings: DataFrame, output_root: str) -> DataFrame:
-    """Load readings into a typed, validated, day-partitioned table without repeats.
-
-    Rows with no readable time (``bad_time``) or, failing that, no station
-    (``no_station``) go unchanged, with the reason, to a quarantine table.
-    Accepted rows get a timestamp ``reading_time``, NaN pollutants as null and
-    ``reading_date``; exact repeats are written once. The table is
-    partitioned by ``reading_date`` and a rerun replaces those partitions.
-    """
-    spark = readings.sparkSession
-    t = event_time("reading_time")
-    reason = F.when(t.isNull(), F.lit("bad_time")).when(
-        F.col("station_id").isNull(), F.lit("no_station"))
-    tagged = readings.withColumn("reason", reason)
-    rejected = tagged.filter(F.col("reason").isNotNull())
-    accepted = (
-        tagged.filter(F.col("reason").isNull())
-        .withColumn("reading_time", t)
-        .withColumns({c: nan_to_null(c) for c in POLLUTANTS})
-        .withColumn("reading_date", F.to_date("reading_time"))
-        .select(*READINGS_COLUMNS, "reading_date")
-        .dropDuplicates()
-    )
-    table, quarantine = f"{output_root}/curated", f"{output_root}/quarantine"
-    # Rebalancing lets the number of files follow the size of each day.
-    replace_partitions(accepted.hint("rebalance", "reading_date"), table, "reading_date")
-    rejected.write.mode("overwrite").parquet(quarantine)
-    return spark.read.schema(accepted.schema).parquet(table).select(*READINGS_COLUMNS, "reading_date")
-
-
 def legacy_csv_ingest(lines: DataFrame, output_root: str) -> DataFrame:
     """Parse legacy CSV lines, write typed readings and quarantined lines, return the typed rows."""
     spark = lines.sparkSession
@@ -163,17 +128,3 @@ def legacy_csv_ingest(lines: DataFrame, output_root: str) -> DataFrame:
     typed.write.mode("overwrite").parquet(f"{output_root}/typed")
     quarantine.write.mode("overwrite").parquet(f"{output_root}/quarantine")
     return spark.read.parquet(f"{output_root}/typed").select(*TYPED_COLUMNS)
-
-
-# Reference SQL (DuckDB) for the table the curated load writes.
-READINGS_CURATED_LOAD_SQL = """
-WITH r AS (SELECT *, try_strptime(trim(reading_time), '%Y-%m-%d %H:%M:%S') AS t FROM readings)
-SELECT DISTINCT file_name, CAST(timezone('UTC', file_time) AS TIMESTAMP) AS file_time, batch_id,
-       t AS reading_time, station_id, station_name, city,
-       latitude, longitude,
-       CASE WHEN isnan(co2) THEN NULL ELSE co2 END AS co2,
-       CASE WHEN isnan(pm2_5) THEN NULL ELSE pm2_5 END AS pm2_5,
-       CASE WHEN isnan(o3) THEN NULL ELSE o3 END AS o3,
-       CAST(t AS DATE) AS reading_date
-FROM r WHERE t IS NOT NULL AND station_id IS NOT NULL
-"""

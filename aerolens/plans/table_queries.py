@@ -316,11 +316,18 @@ def batch_snapshot_backfill(spark: SparkSession, data_dir: str, at=None) -> Data
 
 def readings_curated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, validated, deduplicated, day-partitioned readings table with quarantine."""
-    from aerolens.plans.jobs import readings_curated_load as job
+    from aerolens.plans.history import readings_curated_load as job
     from aerolens.session import run_dir
     return job(_r(spark, data_dir), run_dir(spark, "readings_curated_load"))
 
 
+def measurement_history_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct measurements, merged into one stored history landing day by landing day."""
+    from aerolens.plans.history import measurement_history_increments as job
+    from aerolens.session import run_dir
+    return job(_r(spark, data_dir), run_dir(spark, "measurement_history_increments"))
+
+
 def measurement_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed readings and legacy lines in one day-partitioned history without repeats, with quarantine."""
     from aerolens.plans.history import measurement_history_load as job

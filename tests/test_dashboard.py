@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from aerolens.plans import dashboard, jobs, reports, table_queries as tq
+from aerolens.plans import dashboard, history, jobs, reports, table_queries as tq
 from aerolens.sources.tables import read_readings
 from support import data_dir, diff, spark_rows
 
@@ -55,4 +55,4 @@ def test_jobs_rerun_without_alerts_or_accepted_rows(spark, tmp_dir):
     bad = readings.selectExpr("* except (reading_time)", "'?' as reading_time")
     for _ in range(2):
         assert jobs.batch_snapshot_backfill(calm, f"{tmp_dir}/backfill").count() > 0
-        assert jobs.readings_curated_load(bad.select(readings.columns), f"{tmp_dir}/load").count() == 0
+        assert history.readings_curated_load(bad.select(readings.columns), f"{tmp_dir}/load").count() == 0

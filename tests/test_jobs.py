@@ -9,7 +9,7 @@ import json
 from pyspark.sql import functions as F
 
 from aerolens.operators.legacy_csv import parse_landing_lines
-from aerolens.plans import jobs, reports
+from aerolens.plans import history, jobs, reports
 from aerolens.sources.tables import read_landing_lines, read_readings
 from rows import reading, readings_df
 from support import data_dir
@@ -38,27 +38,28 @@ def test_batch_cycle_without_alerts_writes_no_partition(spark, tmp_dir):
 
 
 def test_backfill_rerun_replaces_and_clears_stale_alerts(spark, tmp_dir):
-    first = readings_df(spark, [reading("A", pm=80.0, batch=1), reading("A", pm=10.0, batch=2)])
+    jobs.batch_snapshot_backfill(readings_df(spark, [reading("A", pm=90.0, batch=0)]), tmp_dir, AT)
+    first = readings_df(spark, [reading("A", pm=80.0, batch=1), reading("A", pm=10.0, batch=2), reading("A", pm=70.0, batch=3)])
     jobs.batch_snapshot_backfill(first, tmp_dir, AT)
-    assert spark.read.parquet(f"{tmp_dir}/alerts").count() == 1
-    fixed = readings_df(spark, [reading("A", pm=20.0, batch=1), reading("A", pm=10.0, batch=2)])
+    assert spark.read.parquet(f"{tmp_dir}/alerts").count() == 3
+    fixed = readings_df(spark, [reading("A", pm=20.0, batch=1), reading("A", pm=10.0, batch=2), reading("A", pm=20.0, batch=3)])
     out = jobs.batch_snapshot_backfill(fixed, tmp_dir, AT)
-    assert out.count() == 2
-    assert spark.read.parquet(f"{tmp_dir}/averages").count() == 2
-    assert spark.read.parquet(f"{tmp_dir}/alerts").count() == 0
+    assert out.count() == 3
+    assert spark.read.parquet(f"{tmp_dir}/averages").count() == 4
+    assert [r.snapshot_id for r in spark.read.parquet(f"{tmp_dir}/alerts").collect()] == [0]
 
 
 def test_curated_load_is_idempotent_and_quarantines(spark, tmp_dir):
     rows = [reading("A", pm=1.0), reading("A", pm=1.0), reading("A", t="n/a"), reading(None),
             reading("A", t="2026-03-03 00:00:01", pm=float("nan"))]
     df = readings_df(spark, rows)
-    first = sorted(map(str, jobs.readings_curated_load(df, tmp_dir).collect()))
-    second = sorted(map(str, jobs.readings_curated_load(df, tmp_dir).collect()))
+    first = sorted(map(str, history.readings_curated_load(df, tmp_dir).collect()))
+    second = sorted(map(str, history.readings_curated_load(df, tmp_dir).collect()))
     assert first == second and len(first) == 2
-    reasons = sorted(r["reason"] for r in spark.read.parquet(f"{tmp_dir}/quarantine").collect())
+    reasons = sorted(r["reason"] for r in history.rejected_readings(spark, tmp_dir).read().collect())
     assert reasons == ["bad_time", "no_station"]
-    assert sorted(glob.glob(f"{tmp_dir}/curated/reading_date=*")) == [
-        f"{tmp_dir}/curated/reading_date=2026-03-02", f"{tmp_dir}/curated/reading_date=2026-03-03"]
+    folders = {folder.rsplit("/", 1)[1] for folder in glob.glob(f"{tmp_dir}/curated/loads/*/reading_date=*")}
+    assert folders == {"reading_date=2026-03-02", "reading_date=2026-03-03"}
 
 
 def _python_parse(lines):

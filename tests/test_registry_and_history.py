@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolens.operators.registry import nearest_stations
-from aerolens.plans import dashboard, stream_queries, table_queries as tq
+from aerolens.plans import dashboard, history, stream_queries, table_queries as tq
 from aerolens.plans.history import MEASUREMENT, measurement_history_load
 from aerolens.schema import LANDING_LINES_SCHEMA, STATIONS_SCHEMA
 from aerolens.sources.tables import read_readings
@@ -39,7 +39,7 @@ def test_nearest_stations_in_a_dense_city_equal_brute_force(spark):
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 def test_history_holds_each_measurement_of_both_feeds_once(spark, data):
-    history = tq.measurement_history_load(spark, data_dir(data)).persist()
+    stored = tq.measurement_history_load(spark, data_dir(data)).persist()
     con = duck(data_dir(data))
     landed = duck_rows(con, """
         SELECT DISTINCT try_strptime(trim(reading_time), '%Y-%m-%d %H:%M:%S') AS t, station_id, station_name, city, latitude, longitude,
@@ -48,9 +48,9 @@ def test_history_holds_each_measurement_of_both_feeds_once(spark, data):
         FROM readings WHERE t IS NOT NULL AND station_id IS NOT NULL""")
     legacy = set(spark_rows(tq.legacy_csv_ingest(spark, data_dir(data)).filter(
         "reading_time is not null and station_id is not null").select(*MEASUREMENT)))
-    assert not diff(spark_rows(history.filter("in_readings").select(*MEASUREMENT)), landed)
-    assert not diff(spark_rows(history.filter("in_legacy").select(*MEASUREMENT)), list(legacy))
-    assert history.count() == len(set(landed) | legacy)
+    assert not diff(spark_rows(stored.filter("in_readings").select(*MEASUREMENT)), landed)
+    assert not diff(spark_rows(stored.filter("in_legacy").select(*MEASUREMENT)), list(legacy))
+    assert stored.count() == len(set(landed) | legacy)
 
 
 def test_history_rerun_and_quarantine(spark, tmp_dir):
@@ -63,7 +63,7 @@ def test_history_rerun_and_quarantine(spark, tmp_dir):
     for _ in range(2):
         rows = measurement_history_load(readings, lines, tmp_dir).collect()
         assert [(r.station_id, r.in_readings, r.in_legacy) for r in rows] == [("ST1", True, True)]
-    reasons = spark.read.parquet(f"{tmp_dir}/quarantine").select("feed", "reason").collect()
+    reasons = history.rejected_records(spark, tmp_dir).read().select("feed", "reason").collect()
     assert sorted(map(tuple, reasons)) == [("legacy", "field_count"), ("readings", "bad_time"), ("readings", "no_station")]
     empty = measurement_history_load(readings.limit(0), lines.limit(0), f"{tmp_dir}/empty")
     assert empty.count() == 0
