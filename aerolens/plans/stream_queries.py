@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolens.session import run_dir
-from aerolens.streaming import jobs, notifications
+from aerolens.streaming import cross_check, jobs, notifications, reporting
 from aerolens.streaming.sources import landing_lines_stream, readings_stream
 
 
@@ -98,3 +98,20 @@ def stream_legacy_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], parse_landing_lines(
             spark.createDataFrame([], LANDING_LINES_SCHEMA))[0].schema)
     return typed.select(*TYPED_COLUMNS)
+
+
+def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream: each unbroken run of a station's reports as one row."""
+    root = run_dir(spark, "stream_reporting_sessions")
+    sessions = reporting.reporting_sessions(readings_stream(spark, data_dir))
+    jobs.drain(jobs.append_parquet(sessions, f"{root}/out", f"{root}/chk"))
+    return _read_sink(spark, sessions, f"{root}/out")
+
+
+def stream_feed_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream: readings paired with legacy lines of the same station and nearby time, summed up per station and day."""
+    root = run_dir(spark, "stream_feed_cross_check")
+    jobs.drain(jobs.start_legacy_csv_ingest(landing_lines_stream(spark, data_dir), f"{root}/legacy", f"{root}/chk/legacy"))
+    jobs.drain(cross_check.start_cross_check(
+        readings_stream(spark, data_dir), jobs.typed_legacy_stream(spark, f"{root}/legacy"), f"{root}/out", f"{root}/chk/pairs"))
+    return cross_check.read_cross_check(spark, f"{root}/out")

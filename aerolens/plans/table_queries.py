@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolens.operators import (
-    anomalies, approx, cities, cleaning, filters, joins, quality, registry, snapshots, timeseries, trends,
+    anomalies, approx, cities, cleaning, filters, joins, legacy_csv, quality, registry, snapshots, timeseries, trends,
     windows,
 )
 from aerolens.plans import views
@@ -408,3 +408,31 @@ def pollutant_correlation_by_city(spark: SparkSession, data_dir: str) -> DataFra
 def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and hour of day: reading count and pollutant means."""
     return timeseries.diurnal_profile(_r(spark, data_dir))
+
+
+# Reports from stored daily summaries.
+def pollution_rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station, city and network totals per day and for the whole span, from stored daily sums."""
+    from aerolens.plans import summaries
+    from aerolens.session import run_dir
+    path = run_dir(spark, "pollution_rollup_report")
+    summaries.store_daily_totals(_r(spark, data_dir), path)
+    return summaries.pollution_rollup(spark, path)
+
+
+def pm25_quantiles_over_range(spark: SparkSession, data_dir: str, first_day: str = "2026-03-03", last_day: str = "2026-03-04") -> DataFrame:
+    """Approximate PM2.5 median, 90th and 99th percentile per city over a range of days, from stored sketches."""
+    from aerolens.plans import summaries
+    from aerolens.session import run_dir
+    path = run_dir(spark, "pm25_quantiles_over_range")
+    summaries.store_daily_quantiles(_r(spark, data_dir), path)
+    return summaries.pm25_quantiles(spark, path, first_day, last_day)
+
+
+# Both feeds.
+def legacy_reading_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every legacy measurement with its station's latest reading at or before it."""
+    from aerolens.sources.tables import read_landing_lines
+    typed, _ = legacy_csv.parse_landing_lines(read_landing_lines(spark, data_dir))
+    columns = ["file_name", "line_no", "station_id", "reading_time", "co2", "pm2_5", "o3"]
+    return joins.latest_reading_before(typed.select(*columns), _r(spark, data_dir))
