@@ -26,7 +26,7 @@ from aerolens.sources.tables import table_path
 
 ORDER = 5
 SHARD_ROWS = 1 << 23  # 5-grams per shard: 96 MB of hashes and probabilities
-HELD_GRAMS = 1 << 21  # distinct 5-grams a counting task holds before it passes them on
+HELD_GRAMS = 1 << 20  # distinct 5-grams a counting task holds before it passes them on
 QUANTILE = 0.999  # of the trusted documents' perplexity, per language
 MARGIN = 1.1
 PASSAGE = 8  # characters
@@ -65,9 +65,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return unique, np.bincount(inverse, counts, len(unique)).astype(np.int64), points[index]
 
     def rows(counts: np.ndarray, points: np.ndarray) -> pa.RecordBatch:
-        text = points.tobytes().decode("utf-32-le")
-        return pa.RecordBatch.from_arrays(
-            [pa.array([text[i:i + ORDER] for i in range(0, len(text), ORDER)], pa.string()), pa.array(counts)], ["gram", "n"])
+        text = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
+        offsets = np.append(np.flatnonzero((text & 0xC0) != 0x80)[::ORDER], len(text)).astype(np.int32)
+        grams = pa.Array.from_buffers(pa.string(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
+        return pa.RecordBatch.from_arrays([grams, pa.array(counts)], ["gram", "n"])
 
     for batch in batches:
         for _, points, starts, _, hashes in _grams(batch.column(0)):
@@ -118,19 +119,23 @@ def probabilities(trusted: DataFrame, needed: DataFrame, space: Workspace) -> Da
     return lower
 
 
-def _look_up(shard):
-    """Task side: the log probability of every character of each text, in steps; 0 where the shard lacks its 5-gram."""
+def _logs(column: pa.Array, shard) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Pieces of whole texts: first row, lengths, and each character's log probability in steps, 0 where the shard lacks its 5-gram."""
+    known, logs = shard
+    for first, _, _, of, hashes in _grams(column):
+        unique, inverse = np.unique(hashes, return_inverse=True)
+        at = np.minimum(np.searchsorted(known, unique), len(known) - 1)
+        yield first, np.bincount(of), np.where(known[at] == unique, logs[at], np.int16(0))[inverse]
+
 
+def _look_up(shard):
+    """Task side: what one of several shards knows of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, logs = shard.value
         for batch in batches:
             length, found = np.zeros(batch.num_rows, np.int64), [np.zeros(0, np.int16)]
-            for first, _, _, of, hashes in _grams(batch.column(1)):
-                unique, inverse = np.unique(hashes, return_inverse=True)
-                at = np.minimum(np.searchsorted(known, unique), len(known) - 1)
-                found.append(np.where(known[at] == unique, logs[at], np.int16(0))[inverse])
-                n = int(of[-1]) + 1 if len(of) else 0
-                length[first:first + n] += np.bincount(of, minlength=n)
+            for first, sizes, logs in _logs(batch.column(1), shard.value):
+                length[first:first + len(sizes)] = sizes
+                found.append(logs)
             offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, np.concatenate(found))],
                                              ["doc_id", "logs"])
@@ -138,13 +143,6 @@ def _look_up(shard):
     return run
 
 
-def _add_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task side: put each text's logs from all shards together; every character has one in one shard."""
-    for batch in batches:
-        whole = [row.values.flatten().to_numpy().reshape(len(row), -1).sum(0, dtype=np.int16) for row in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(whole, pa.list_(pa.int16()))], ["doc_id", "logs"])
-
-
 def worst_passages(surprise: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Per text, the highest mean over ``PASSAGE`` characters in a row, or over the whole of a shorter text; 0 if empty."""
     sizes = np.diff(offsets)
@@ -157,18 +155,41 @@ def worst_passages(surprise: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return worst
 
 
-def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task side: perplexity of each text and of its worst passage, null for an empty text."""
+def _scores(doc_ids: pa.Array, pieces: Iterator[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Perplexity of each text and of its worst passage, null for an empty text.
+
+    Pieces of whole texts come one by one, so that memory follows a piece or the longest text, not the batch.
+    """
+    found = np.full((2, len(doc_ids)), np.nan)
+    for first, sizes, logs in pieces:
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        surprise = -logs.astype(np.int32)
+        sums = np.concatenate([[0], np.cumsum(surprise, dtype=np.int64)])[offsets]
+        full = np.flatnonzero(sizes)
+        found[0, first + full] = (np.diff(sums) / np.maximum(sizes, 1))[full]
+        found[1, first + full] = worst_passages(surprise, offsets)[full]
+    return pa.RecordBatch.from_arrays([doc_ids, *(pa.array(np.exp(x / STEPS), from_pandas=True) for x in found)],
+                                      ["doc_id", "perplexity", "passage_perplexity"])
+
+
+def _score(shard):
+    """Task side: score texts with a model of one shard."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _scores(batch.column(0), _logs(batch.column(1), shard.value))
+
+    return run
+
+
+def _add_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task side: score texts by what all shards know together; every character has its log in one of them."""
+    def pieces(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for i, row in enumerate(column):
+            logs = row.values.flatten().to_numpy().reshape(len(row), -1).sum(0, dtype=np.int16)
+            yield i, np.array([len(logs)]), logs
+
     for batch in batches:
-        column = batch.column(1)
-        offsets = column.offsets.to_numpy().astype(np.int64)
-        surprise = column.values.to_numpy()[offsets[0]:offsets[-1]].astype(np.int64) * -1
-        offsets = offsets - offsets[0]
-        sizes, sums = np.diff(offsets), np.concatenate([[0], np.cumsum(surprise)])
-        means = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(sizes, 1)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), *(pa.array(np.exp(x / STEPS), mask=sizes == 0) for x in (means, worst_passages(surprise, offsets)))],
-            ["doc_id", "perplexity", "passage_perplexity"])
+        yield _scores(batch.column(0), pieces(batch.column(1)))
 
 
 SCORE_COLUMNS = "doc_id long, perplexity double, passage_perplexity double"
@@ -188,17 +209,17 @@ def perplexities(docs: DataFrame, trusted: DataFrame, space: Workspace) -> DataF
         if not len(order):
             continue
         logs = np.round(np.log(rows.column("p").to_numpy()[order]) * STEPS).astype(np.int16)
-        look_up = _look_up(spark.sparkContext.broadcast((hashes[order], logs)))
+        shard = spark.sparkContext.broadcast((hashes[order], logs))
         if shards == 1:
-            return space.table(texts.mapInArrow(lambda batches: _sum_up(look_up(batches)), SCORE_COLUMNS))
-        parts.append(space.table(texts.mapInArrow(look_up, "doc_id long, logs array<smallint>")))
+            return space.table(texts.mapInArrow(_score(shard), SCORE_COLUMNS))
+        parts.append(space.table(texts.mapInArrow(_look_up(shard), "doc_id long, logs array<smallint>")))
     if not parts:
         return docs.select("doc_id", *(F.lit(None).cast("double").alias(c) for c in ("perplexity", "passage_perplexity")))
     found = parts[0]
     for part in parts[1:]:
         found = found.unionByName(part)
     return space.table(found.groupBy("doc_id").agg(F.collect_list("logs").alias("logs")).mapInArrow(
-        lambda batches: _sum_up(_add_shards(batches)), SCORE_COLUMNS))
+        _add_shards, SCORE_COLUMNS))
 
 
 def judge_fluency(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN,
