@@ -2,7 +2,9 @@
 
 Each committed batch adds signed rows to a store: inserts count up, deletes
 count down, and a revised document does both. Totals are the sum over batches,
-so no commit reads what is there. A batch that was delivered again counts once.
+so no commit reads what is there. An attempt counts once it is listed in the
+store's commits, which happens after all its rows are written; of several
+complete attempts at a batch, one counts.
 """
 
 from __future__ import annotations
@@ -55,19 +57,24 @@ def commit_changes(changes: DataFrame, store: str, batch: str) -> None:
     ``changes`` has two structs of source, lang, tokenizer and n_tokens:
     ``before`` is null for a new document, ``after`` for a deleted one. A batch
     that failed halfway, or whose outcome is unknown, can be committed again.
+    Rows that repeat count each. Changes without any row are a batch too.
     """
+    attempt = uuid.uuid4().hex
     signed = F.explode(F.array(F.struct(F.lit(-1).alias("sign"), F.col("before").alias("state")),
                                F.struct(F.lit(1).alias("sign"), F.col("after").alias("state"))))
     (changes.select(signed.alias("c")).filter("c.state is not null")
      .groupBy(*(F.col(f"c.state.{name}").alias(name) for name in GROUP))
      .agg(F.sum("c.sign").cast("long").alias("docs"), F.sum(F.col("c.sign") * F.col("c.state.n_tokens")).alias("tokens"))
-     .withColumns({"batch": F.lit(batch), "attempt": F.lit(uuid.uuid4().hex)})
-     .write.mode("append").parquet(store))
+     .withColumns({"batch": F.lit(batch), "attempt": F.lit(attempt)})
+     .write.mode("append").parquet(f"{store}/changes"))
+    spark = changes.sparkSession
+    spark.range(1).select(F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt")).write.mode("append").parquet(f"{store}/commits")
 
 
 def token_totals(spark: SparkSession, store: str) -> DataFrame:
     """(source, lang, tokenizer, docs, tokens) over all batches of the store, without empty groups."""
-    rows = spark.read.schema(STORE_SCHEMA).parquet(store)
-    once = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    rows = spark.read.schema(STORE_SCHEMA).parquet(f"{store}/changes")
+    once = (spark.read.schema("batch string, attempt string").parquet(f"{store}/commits")
+            .groupBy("batch").agg(F.min("attempt").alias("attempt")))
     return (rows.join(once, ["batch", "attempt"], "left_semi").groupBy(*GROUP)
             .agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens")).filter("docs <> 0 or tokens <> 0"))
