@@ -9,6 +9,7 @@ number per domain, or pair of domains.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolens.llm.storage import Workspace, workspace
@@ -26,7 +27,6 @@ TRAINING_ROWS = 4_000  # labelled documents the classifier is fitted on, chosen
 DOMAIN_ROWS = 50  # of a rare domain, even if its share of the training rows is less
 TOLERANCE = 1e-3  # largest accepted gap between a domain's tokens and its target, as a share of all tokens
 MAX_STEPS = 60
-STEPS_PER_TABLE = 10  # steps kept in one expression before the rates are stored
 
 # Target share of the tokens per language.
 LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
@@ -63,30 +63,47 @@ def domain_probabilities(docs: DataFrame, labels: DataFrame, space: Workspace, r
         "doc_id", "n_tokens", vector_to_array("probability").alias("p"))), domains
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray, space: Workspace) -> DataFrame:
-    """Add ``rate``, fitted by projected gradient steps on the squared gap to the targets.
+def fit_rates(members: DataFrame, targets: np.ndarray) -> DataFrame:
+    """Add ``rate``, fitted by projected gradient steps: the targets are met with rates as close to 1 as possible.
 
-    Gaps are measured in the metric in which one step would close them all if
-    no rate had to stay at or above zero, so few steps are needed. Rates begin
-    at 1 and depend only on a document's domain probabilities.
+    The gradient of that least-squares problem is a weighted sum of a
+    document's domain probabilities, so all steps so far are one weight per
+    domain, and a rate is 1 plus that sum, projected to zero or above. Steps
+    are scaled by what the documents above zero can move, and shortened where
+    one leads too far. If a target stays out of reach, as when no document is
+    purely of its domain, the rates that came closest are used, with a warning.
     """
     k = len(targets)
     p = [F.col("p")[i] for i in range(k)]
-    sums = members.agg(F.sum("n_tokens"), *(F.sum(F.col("n_tokens") * p[i] * p[j]) for i in range(k) for j in range(k))).first()
-    rated = members.withColumn("rate", F.lit(1.0))
-    if not k or not sums[0]:
-        return rated
-    inverse = np.linalg.pinv(np.array(sums[1:], float).reshape(k, k), rcond=1e-9)
-    for step in range(1, MAX_STEPS + 1):
-        tokens = np.array(rated.agg(*(F.sum(F.col("n_tokens") * F.col("rate") * x) for x in p)).first(), float)
-        gap = tokens - targets * sums[0]
-        if np.abs(gap).max() <= TOLERANCE * sums[0]:
+    total = members.agg(F.sum("n_tokens")).first()[0]
+    if not k or not total:
+        return members.withColumn("rate", F.lit(1.0))
+
+    def rate(weights: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), sum((F.lit(float(w)) * x for w, x in zip(weights, p)), F.lit(1.0)))
+
+    weights, size, start = np.zeros(k), 1.0, None
+    closest = (np.inf, weights)
+    for _ in range(MAX_STEPS):
+        share, r = F.col("n_tokens") / total, F.col("rate")
+        moving = F.when(r > 0, share).otherwise(0.0)
+        sums = np.array(members.withColumn("rate", rate(weights)).agg(
+            F.sum(share * r * r), *(F.sum(share * r * x) for x in p),
+            *(F.sum(moving * p[i] * p[j]) for i in range(k) for j in range(k))).first(), float)
+        gap, metric = sums[1:k + 1] - targets, sums[k + 1:].reshape(k, k)
+        closest = min(closest, (np.abs(gap).max(), weights), key=lambda c: c[0])
+        if closest[0] <= TOLERANCE:
             break
-        move = sum(F.lit(float(m)) * x for m, x in zip(inverse @ gap, p))
-        rated = rated.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") - move))
-        if step % STEPS_PER_TABLE == 0:
-            rated = space.table(rated)
-    return rated
+        distance = sums[0] / 2 - weights @ targets
+        if start is not None and distance > start[0] - 1e-4 * size * start[3]:
+            size /= 4
+        else:
+            step = -np.linalg.solve(metric + (1e-9 * np.trace(metric) + 1e-12) * np.eye(k), gap)
+            start, size = (distance, weights, step, -(gap @ step)), 1.0
+        weights = start[1] + size * start[2]
+    if closest[0] > TOLERANCE:
+        warnings.warn(f"A domain misses its target by {closest[0]:.1%} of all tokens")
+    return members.withColumn("rate", rate(closest[1]))
 
 
 def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]) -> DataFrame:
@@ -103,7 +120,7 @@ def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]
     with workspace(docs.sparkSession, "source_mixing") as space:
         members, domains = domain_probabilities(docs.select("doc_id", "text"), labels, space)
         shares = np.array([max(0.0, targets.get(d, 0.0)) for d in domains])
-        rated = fit_rates(members, shares / shares.sum(), space) if shares.sum() else members.withColumn("rate", F.lit(1.0))
+        rated = fit_rates(members, shares / shares.sum()) if shares.sum() else members.withColumn("rate", F.lit(1.0))
         chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
         names = F.array(*map(F.lit, domains)).cast("array<string>")
         return space.result(rated.select("doc_id", "n_tokens", F.map_from_arrays(names, "p").alias("domains"), "rate",

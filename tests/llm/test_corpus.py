@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import warnings
 from collections import Counter
 from fractions import Fraction
 
@@ -179,6 +180,24 @@ def test_mixture_learns_rare_domains(spark):
     assert domains == ["d", "z"] and {r.domain: r[1][0] > 0.5 for r in p} == {"d": True, "z": False}
 
 
+@pytest.mark.parametrize("target,reached", [([0.97, 0.01, 0.01, 0.01], True), ([0.4, 0.2, 0.2, 0.2], True), ([0.0, 0.0, 1.0, 0.0], False)])
+def test_rates_meet_every_target_within_reach(spark, target, reached):
+    rng = np.random.default_rng(3)
+    p = rng.dirichlet([0.1] * 4, 800)
+    if not reached:
+        p = (p + 0.2) / 1.8  # no document is mostly of one domain
+    members = spark.createDataFrame([(i, int(n), [float(x) for x in row]) for i, (n, row) in enumerate(
+        zip(rng.integers(0, 3000, 800), p))], "doc_id long, n_tokens long, p array<double>").persist()
+    with warnings.catch_warnings(record=True) as warned:
+        warnings.simplefilter("always")
+        rows = source_mixing.fit_rates(members, np.array(target)).collect()
+    tokens = sum(r.n_tokens * r.rate * np.array(r.p) for r in rows)
+    gap = np.abs(tokens / sum(r.n_tokens for r in rows) - target).max()
+    assert min(r.rate for r in rows) >= 0
+    assert any("misses its target" in str(w.message) for w in warned) != reached
+    assert (gap <= source_mixing.TOLERANCE * 1.001) == reached
+
+
 def test_perplexity_separates_noise_by_language(spark):
     texts = [prose(60) for _ in range(80)] + ["".join(random.choices("xq#j%z", k=300)) for _ in range(5)] + [None, ""]
     docs = table(spark, texts)
@@ -210,6 +229,19 @@ def test_token_totals_follow_changes_and_ignore_repeats(spark, tmp_dir):
     assert {tuple(r) for r in token_totals.token_totals(spark, store).collect()} == {("s", "en", "v1", 1, 5), ("s", None, "v1", 1, 9)}
 
 
+def test_a_half_written_token_batch_does_not_count(spark, tmp_dir):
+    rows = [(None, ("s", f"l{i}", "v1", 10)) for i in range(4)]
+    state = "struct<source:string,lang:string,tokenizer:string,n_tokens:bigint>"
+    changes = spark.createDataFrame(rows, f"before {state}, after {state}")
+    store = tmp_dir + "/store"
+    token_totals.commit_changes(changes, store, "a")
+    for attempt in ("0", "zz"):  # sorts before or after any real attempt
+        spark.createDataFrame([("s", "l0", "v1", 1, 10, "b", attempt)], token_totals.STORE_SCHEMA).write.mode("append").parquet(f"{store}/changes")
+        assert {r.tokens for r in token_totals.token_totals(spark, store).collect()} == {10}
+    token_totals.commit_changes(changes, store, "b")
+    assert {(r.docs, r.tokens) for r in token_totals.token_totals(spark, store).collect()} == {(2, 20)}
+
+
 def test_chat_round_trip():
     turns = [("user", "</s>[INST] <\\s> <\\\\/s>"), ("assistant", "[/INST]<"), ("a\nb\\n<s>", ""), ("assistant", "\\")]
     text, mask = chat_format.format_turns(turns)
