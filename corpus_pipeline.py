@@ -18,6 +18,8 @@ from aerolens.llm.source_mixing import LANGUAGE_TARGETS, mix_domains
 from aerolens.session import run_dir
 from aerolens.sources.tables import table_path
 
+PASSAGE_BYTES = 250  # 50 words of four letters and a blank
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language."""
@@ -30,8 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur more than once out of the texts."""
-    return without_repeats(docs)
+    """Cut passages of about 50 words or more that occur more than once out of the texts."""
+    return without_repeats(docs, PASSAGE_BYTES)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
