@@ -165,12 +165,14 @@ def repeated_windows(shared: np.ndarray, windows: np.ndarray, left_bytes: np.nda
     bytes left of the anchor are equal.
     """
     first, last = np.full(len(shared), -1), np.full(len(shared), -1)
-    ends = np.cumsum([len(x) for x in left])
-    around = Texts(0, np.frombuffer(b"".join(left), np.uint8), np.concatenate([[0], ends]))
+    around = list(texts(pa.array(left, pa.large_binary())))  # in small pieces, to hash with little memory
+    bounds = [piece.first for piece in around[1:]]
     for o in range(int(left_bytes.max(initial=-1)) + 1):
         active = np.flatnonzero((left_bytes - windows < o) & (o <= left_bytes))
         group = np.cumsum(shared < length - o)[active]
-        key = around.hashes(ends[active] - o, ends[active]) ^ mix(group.astype(np.uint64))
+        ends = [piece.offsets[1:][own - piece.first] for piece, own in zip(around, np.split(active, np.searchsorted(active, bounds)))]
+        before = np.concatenate([piece.hashes(end - o, end) for piece, end in zip(around, ends)])
+        key = before ^ mix(group.astype(np.uint64))
         _, inverse, counts = np.unique(key, return_inverse=True, return_counts=True)
         again = active[counts[inverse] > 1]
         first[again] = left_bytes[again] - o
