@@ -166,11 +166,11 @@ def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def without_repeated_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """``docs`` with only the lines that ``kept`` (from ``kept_lines``) keeps; the other columns stay as they are."""
-    changed = kept.filter("n_dropped > 0").select(F.col("doc_id").alias("_id"), "keep")
-    row = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
-    cut = docs.join(changed, F.col("doc_id") == F.col("_id"), "left").select("text", "keep", row)
-    schema = cut.select("text", "row").schema
-    return cut.mapInArrow(_apply, schema).select(*[F.col(c if c == "text" else f"row.{c}").alias(c) for c in docs.columns])
+    changed = kept.filter("n_dropped > 0").select(F.col("doc_id").alias("id"), "keep")
+    packed = docs.select(F.col("doc_id").alias("of"), "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+    cut = packed.join(changed, F.col("of") == F.col("id"), "left").select("text", "keep", "row")
+    rows = cut.mapInArrow(_apply, cut.select("text", "row").schema)
+    return rows.select(*[F.col(c if c == "text" else f"row.{c}").alias(c) for c in docs.columns])
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
