@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aerolens.functions.aqi import who_compliance
 from aerolens.functions.goals import GOALS, goal_progress, goal_status, goals_frame
 from aerolens.functions.numeric import round_tenths
-from aerolens.functions.timefmt import hour_label, iso_label, utc_clock
+from aerolens.functions.timefmt import hour_label, iso_label, local_to_instant_seconds, utc_clock
 from aerolens.operators.cleaning import timed_readings
 
 
@@ -41,6 +41,22 @@ def hourly_station_averages(readings: DataFrame) -> DataFrame:
     )
 
 
+def hourly_mean_revisions(readings: DataFrame, publish_minutes: int = 10) -> DataFrame:
+    """Hourly station means that changed after publication, because readings landed late.
+
+    An hour is published ``publish_minutes`` after it ends; readings of later
+    landing batches are late. Returns each station and hour with any: readings
+    and mean PM2.5 as first published, and with all readings.
+    """
+    published = local_to_instant_seconds(_hour()) + 3600 + publish_minutes * 60
+    on_time = ~F.coalesce(F.col("batch_id") > published, F.lit(False))
+    return (timed_readings(readings).withColumn("on_time", on_time)
+            .groupBy("station_id", _hour().alias("hour"))
+            .agg(F.count_if("on_time").alias("first_readings"), F.avg(F.when(F.col("on_time"), F.col("pm2_5"))).alias("first_pm25"),
+                 F.count(F.lit(1)).alias("final_readings"), F.avg("pm2_5").alias("final_pm25"))
+            .filter("final_readings > first_readings"))
+
+
 def station_daily_summary(readings: DataFrame) -> DataFrame:
     """Per station and day: reading count and mean, minimum and maximum of each pollutant."""
     aggs = [F.count(F.lit(1)).alias("readings")]
@@ -212,6 +228,15 @@ SELECT station_id, date_trunc('hour', t) AS hour, count(*) AS readings,
 FROM r WHERE t IS NOT NULL AND station_id IS NOT NULL GROUP BY ALL
 """
 
+HOURLY_MEAN_REVISIONS_SQL = f"""
+WITH r AS ({TIMED_SQL}),
+h AS (SELECT *, date_trunc('hour', t) AS hour, batch_id <= epoch(date_trunc('hour', t)) + 15000 AS on_time
+      FROM r WHERE t IS NOT NULL AND station_id IS NOT NULL)
+SELECT station_id, hour, count(*) FILTER (on_time) AS first_readings, avg(c_pm) FILTER (on_time) AS first_pm25,
+       count(*) AS final_readings, avg(c_pm) AS final_pm25
+FROM h GROUP BY station_id, hour HAVING NOT bool_and(on_time)
+"""
+
 STATION_DAILY_SUMMARY_SQL = f"""
 WITH r AS ({TIMED_SQL})
 SELECT station_id, CAST(t AS DATE) AS day, count(*) AS readings,

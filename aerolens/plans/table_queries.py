@@ -172,6 +172,11 @@ def hourly_station_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.hourly_station_averages(_r(spark, data_dir))
 
 
+def hourly_mean_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly station means that changed after publication because readings landed late."""
+    return timeseries.hourly_mean_revisions(_r(spark, data_dir))
+
+
 def station_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and day: reading count and mean, min and max of each pollutant."""
     return timeseries.station_daily_summary(_r(spark, data_dir))
