@@ -22,13 +22,16 @@ def feed_pairs(readings: DataFrame, legacy: DataFrame, minutes: int = 5, delay:
     streams. Both have a watermark, so a row is forgotten once no partner for
     it can arrive any more; rows of either feed may be late by ``delay``.
     """
+    # A time slot in the key spreads a busy station, and each row is compared with few others.
+    width = 2 * 60 * minutes
+    slots = F.array_distinct(F.array(*(F.floor((F.unix_seconds("reading_time") + d) / width) for d in (-width // 2, width // 2))))
     left = timed_stream(readings.filter("station_id is not null"), delay).select(
-        F.col("station_id").alias("_id"), F.col("t").alias("reading_at"),
+        F.col("station_id").alias("_id"), F.floor(F.unix_seconds("t") / width).alias("_slot"), F.col("t").alias("reading_at"),
         *(nan_to_null(c).alias(f"readings_{n}") for c, n in NAMES.items()))
     right = (legacy.filter("station_id is not null and reading_time is not null").withWatermark("reading_time", delay)
-             .select("station_id", F.col("reading_time").alias("legacy_at"), *(F.col(c).alias(f"legacy_{NAMES[c]}") for c in POLLUTANTS)))
+             .select("station_id", F.explode(slots).alias("slot"), F.col("reading_time").alias("legacy_at"), *(F.col(c).alias(f"legacy_{NAMES[c]}") for c in POLLUTANTS)))
     near = F.expr(f"reading_at >= legacy_at - interval {minutes} minutes and reading_at <= legacy_at + interval {minutes} minutes")
-    return left.join(right, (F.col("_id") == F.col("station_id")) & near).select(
+    return left.join(right, (F.col("_id") == F.col("station_id")) & (F.col("_slot") == F.col("slot")) & near).select(
         "station_id", "reading_at", "legacy_at", *(f"{feed}_{n}" for n in NAMES.values() for feed in ("readings", "legacy")))
 
 
