@@ -117,6 +117,17 @@ def nearest_stations(stations: DataFrame, count: int = 5, within_km: float = 25.
     return pairs.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= count).select("station_id", "neighbour_id")
 
 
+def hours_beside_neighbours(readings: DataFrame, near: DataFrame) -> DataFrame:
+    """Hourly mean PM2.5 of each station in ``near`` beside the mean of its neighbours' hourly means.
+
+    Only hours in which both exist.
+    """
+    hourly = hourly_station_averages(readings).filter(F.col("avg_pm25").isNotNull()).select("station_id", "hour", "avg_pm25")
+    around = (near.join(hourly.withColumnsRenamed({"station_id": "neighbour_id", "avg_pm25": "near_pm25"}), "neighbour_id")
+              .groupBy("station_id", "hour").agg(F.avg("near_pm25").alias("near_pm25")))
+    return hourly.join(around, ["station_id", "hour"])
+
+
 def sensor_neighbour_check(readings: DataFrame, stations: DataFrame, count: int = 5, within_km: float = 25.0) -> DataFrame:
     """Each registered station's PM2.5 against its nearest neighbours, to find drifting sensors.
 
@@ -125,10 +136,7 @@ def sensor_neighbour_check(readings: DataFrame, stations: DataFrame, count: int
     hour have null means.
     """
     near = nearest_stations(stations, count, within_km)
-    hourly = hourly_station_averages(readings).filter(F.col("avg_pm25").isNotNull()).select("station_id", "hour", "avg_pm25")
-    around = (near.join(hourly.withColumnsRenamed({"station_id": "neighbour_id", "avg_pm25": "near_pm25"}), "neighbour_id")
-              .groupBy("station_id", "hour").agg(F.avg("near_pm25").alias("near_pm25")))
-    compared = hourly.join(around, ["station_id", "hour"]).groupBy("station_id").agg(
+    compared = hours_beside_neighbours(readings, near).groupBy("station_id").agg(
         F.count(F.lit(1)).alias("hours"), F.avg("avg_pm25").alias("pm25"), F.avg("near_pm25").alias("neighbour_pm25"))
     numbers = near.groupBy("station_id").agg(F.count(F.lit(1)).alias("neighbours"))
     return (stations.select("station_id").join(numbers, "station_id", "left").join(compared, "station_id", "left")

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolens.operators import (
-    anomalies, approx, cities, cleaning, filters, joins, legacy_csv, quality, registry, snapshots, timeseries, trends,
-    windows,
+    anomalies, approx, cities, cleaning, filters, joins, legacy_csv, quality, registry, snapshots, spread, timeseries,
+    trends, windows,
 )
 from aerolens.plans import views
 from aerolens.sources.tables import read_readings, read_stations
@@ -400,6 +400,23 @@ def sensor_neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.sensor_neighbour_check(_r(spark, data_dir), read_stations(spark, data_dir))
 
 
+def sensor_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each sensor's PM2.5 level shifted against its neighbours: one row per steady segment."""
+    from aerolens.operators.level_shifts import sensor_level_shifts as run
+    return run(_r(spark, data_dir), read_stations(spark, data_dir))
+
+
+def robust_daily_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's normal PM2.5 per hour of day, hardly moved by spikes and faulty values."""
+    from aerolens.operators.baseline import robust_daily_baseline as run
+    return run(_r(spark, data_dir))
+
+
+def pollution_spread_between_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each city and near neighbour: the delay at which the neighbour's PM2.5 best follows."""
+    return spread.pollution_spread(_r(spark, data_dir), read_stations(spark, data_dir))
+
+
 def network_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing batch: readings, station rows, alerting rows and time span."""
     return snapshots.network_status(_r(spark, data_dir))
