@@ -60,38 +60,51 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def _characters(host: Column, path: Column) -> Column:
-    """The URL as single characters, digits alike, with a mark at both ends."""
-    return F.split(F.regexp_replace(F.concat(F.lit("^"), host, path, F.lit("$")), r"\d", "0"), "")
+    """The URL as single characters, numbers alike, with a mark at both ends."""
+    return F.split(F.regexp_replace(F.concat(F.lit("^"), host, path, F.lit("$")), r"\d+", "0"), "")
 
 
-def train(spark: SparkSession, blocked: Sequence[str] = BLOCKED_URLS, allowed: Sequence[str] = ALLOWED_URLS) -> PipelineModel:
-    """Logistic regression on hashed character 4-grams of host and path."""
-    urls = F.explode(F.array(*(F.struct(F.lit(f"http://{u}").alias("url"), F.lit(float(label)).alias("label"))
-                               for label, group in ((1, blocked), (0, allowed)) for u in group)))
-    labelled = spark.range(1, numPartitions=1).select(urls.alias("u")).select("u.url", "u.label")
-    labelled = labelled.select("label", _characters(*url_parts(F.col("url"))).alias("characters"))
+def example_labels(spark: SparkSession) -> DataFrame:
+    """The labelled URLs above as a table: url, blocked."""
+    urls = F.array(*(F.struct(F.lit(f"http://{u}").alias("url"), F.lit(label).alias("blocked"))
+                     for label, group in ((True, BLOCKED_URLS), (False, ALLOWED_URLS)) for u in group))
+    return spark.range(1, numPartitions=1).select(F.inline(urls))
+
+
+def train(labelled: DataFrame) -> PipelineModel:
+    """Logistic regression on hashed character 3-grams of host and path.
+
+    ``labelled`` has ``url`` and ``blocked`` (boolean); other columns are
+    ignored, rows with a null in either are left out and repeated rows weigh
+    more. Without any row left, fitting fails.
+    """
+    known = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna()
     return Pipeline(stages=[
-        NGram(n=4, inputCol="characters", outputCol="grams"),
+        NGram(n=3, inputCol="characters", outputCol="grams"),
         HashingTF(numFeatures=1 << 14, binary=True, inputCol="grams", outputCol="features"),
-        LogisticRegression(regParam=0.02, predictionCol="blocked", maxIter=50),
-    ]).fit(labelled)
+        LogisticRegression(regParam=0.02, predictionCol="spam_class", maxIter=50),
+    ]).fit(known.select("label", _characters(*url_parts(F.col("url"))).alias("characters")))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, labelled: DataFrame | None = None) -> DataFrame:
     """Verdict for every page URL: page_id, host, path, rule, verdict, spam (the model's probability).
 
     ``pages`` has ``page_id`` and ``url``; other columns are ignored. The
     longest fitting rule decides; without one, ``rule`` is null and the model
-    does. A null URL, or one without ``://``, has an empty host and path.
+    does. It learns from ``labelled`` (see ``train``), by default from
+    ``example_labels``. A null URL, or one without ``://``, has an empty host
+    and path and is judged by these. Repeated rows each get their verdict; an
+    empty table gives an empty result.
     """
     from pyspark.ml.functions import vector_to_array
 
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     parts = parts.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules))
-    scored = train(pages.sparkSession).transform(parts.withColumn("characters", _characters(F.col("host"), F.col("path"))))
+    model = train(example_labels(pages.sparkSession) if labelled is None else labelled)
+    scored = model.transform(parts.withColumn("characters", _characters(F.col("host"), F.col("path"))))
     return scored.select("page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce(
-        "found.verdict", F.when(F.col("blocked") == 1, "block").otherwise("allow")).alias("verdict"),
+        "found.verdict", F.when(F.col("spam_class") == 1, "block").otherwise("allow")).alias("verdict"),
         vector_to_array("probability")[1].alias("spam"))
 
 
