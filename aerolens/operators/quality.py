@@ -17,6 +17,15 @@ def _missing(c: str):
     return F.col(c).isNull() | F.isnan(c)
 
 
+def row_copies(readings: DataFrame) -> DataFrame:
+    """Distinct readings with their number of ``copies``.
+
+    Few rows repeat, so counting before the shuffle would fill a table with
+    nearly every row of the input and spill it; rows are shuffled first.
+    """
+    return readings.repartition(*READINGS_COLUMNS).groupBy(*READINGS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def reading_quality_by_station(readings: DataFrame) -> DataFrame:
     """Per station id (null a group): rows, unreadable times, missing values, negatives, repeats.
 
@@ -47,11 +56,7 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
 
     Grouping treats null as equal to null and NaN as equal to NaN.
     """
-    return (
-        readings.groupBy(*READINGS_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .filter(F.col("copies") > 1)
-    )
+    return row_copies(readings).filter(F.col("copies") > 1)
 
 
 def registry_mismatches(readings: DataFrame, stations: DataFrame) -> DataFrame:

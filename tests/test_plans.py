@@ -53,3 +53,10 @@ def test_hourly_means_read_only_needed_columns(spark):
 def test_gap_windows_are_split_by_day(spark):
     plan = _plan(tq.station_reporting_gaps(spark, data_dir("sf0.001")))
     assert "Exchange hashpartitioning(station_id#" in plan and ", day#" in plan
+
+
+@pytest.mark.parametrize("name", ["repeated_readings"])
+def test_whole_rows_are_counted_after_their_shuffle(spark, name):
+    plan = _plan(getattr(tq, name)(spark, data_dir("sf0.001")))
+    below = plan[plan.rindex("Exchange hashpartitioning(file_name#"):]
+    assert "HashAggregate" not in below and plan.count("Exchange hashpartitioning(file_name#") == 1
