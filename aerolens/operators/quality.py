@@ -33,7 +33,7 @@ def reading_quality_by_station(readings: DataFrame) -> DataFrame:
     key is the whole row, so a hot station spreads over all partitions); the
     per-station counts are then copy-weighted sums.
     """
-    distinct = readings.groupBy(*READINGS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    distinct = row_copies(readings)
     cp = F.col("copies")
 
     def weighted(cond):

@@ -55,7 +55,7 @@ def test_gap_windows_are_split_by_day(spark):
     assert "Exchange hashpartitioning(station_id#" in plan and ", day#" in plan
 
 
-@pytest.mark.parametrize("name", ["repeated_readings"])
+@pytest.mark.parametrize("name", ["repeated_readings", "reading_quality_by_station"])
 def test_whole_rows_are_counted_after_their_shuffle(spark, name):
     plan = _plan(getattr(tq, name)(spark, data_dir("sf0.001")))
     below = plan[plan.rindex("Exchange hashpartitioning(file_name#"):]
