@@ -18,6 +18,8 @@ from aerolens.schema import POLLUTANTS, READINGS_COLUMNS, READINGS_SCHEMA, STATI
 from aerolens.sources.merged_table import MergedTable
 
 MEASUREMENT = ["reading_time", *STATION_KEYS, *POLLUTANTS]
+# The same columns, in the order in which neighbouring rows are most alike.
+MEASUREMENT_ORDER = [*STATION_KEYS, "reading_time", *POLLUTANTS]
 MEASUREMENT_DDL = ("reading_time timestamp, station_id string, station_name string, city string, latitude double, "
                    "longitude double, co2 double, pm2_5 double, o3 double")
 
@@ -58,7 +60,7 @@ def rejected_readings(spark: SparkSession, root: str) -> MergedTable:
 def _quarantine(rejected: DataFrame, root: str) -> None:
     rejected_readings(rejected.sparkSession, root).merge(
         _numbered(rejected.select(*READINGS_COLUMNS, "reason")).withColumn("landed_on", landing_day("batch_id")),
-        DataFrame.dropDuplicates)
+        DataFrame.dropDuplicates, [*READINGS_COLUMNS, "reason", "copy"])
 
 
 def readings_curated_load(readings: DataFrame, root: str) -> DataFrame:
@@ -74,7 +76,8 @@ def readings_curated_load(readings: DataFrame, root: str) -> DataFrame:
     table = curated_readings(readings.sparkSession, root)
     _quarantine(rejected, root)
     table.merge(good.withColumns({"reading_time": F.col("t"), **{c: nan_to_null(c) for c in POLLUTANTS}})
-                .select(*READINGS_COLUMNS, F.to_date("t").alias("reading_date")), DataFrame.dropDuplicates)
+                .select(*READINGS_COLUMNS, F.to_date("t").alias("reading_date")), DataFrame.dropDuplicates,
+                [*MEASUREMENT_ORDER, "file_name", "file_time", "batch_id"])
     return table.read().select(*READINGS_COLUMNS, "reading_date")
 
 

@@ -50,12 +50,14 @@ class MergedTable:
         """All rows as of the last committed load."""
         return self._rows(self._version()[1])
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame],
+              key: list[str] | None = None) -> None:
         """Add ``rows`` to the stored rows of their days.
 
-        ``combine`` reduces stored and new rows together; where it gives the
-        same for rows it has seen before, a load can be repeated or split
-        without a change. Raises ``LoadConflict`` if another load was faster.
+        ``combine`` reduces stored and new rows together, those equal in the
+        day and the ``key`` columns (default: all columns); where it gives the same for rows it
+        has seen before, a load can be repeated or split without a change.
+        Raises ``LoadConflict`` if another load was faster.
         """
         number, held = self._version()
         days = [str(r[0]) for r in rows.select(self._day).distinct().collect()]
@@ -64,10 +66,12 @@ class MergedTable:
         load = uuid.uuid4().hex
         folder = f"{self._path}/loads/{load}"
         stored = self._rows({day: held[day] for day in days if day in held})
-        merged = combine(stored.unionByName(rows.select(*stored.columns)))
+        # One shuffle serves both: ranges keep equal rows together for combine, and give each day files by its size.
+        order = [self._day, *(c for c in key or stored.columns if c != self._day)]
+        merged = combine(stored.unionByName(rows.select(*stored.columns)).repartitionByRange(*order))
         try:
-            # Rebalancing lets the number of files follow the size of each day.
-            merged.hint("rebalance", self._day).write.partitionBy(self._day).parquet(folder)
+            # Rows of a station side by side take less room, here and when a later load shuffles them.
+            merged.sortWithinPartitions(*order).write.partitionBy(self._day).parquet(folder)
             version = json.dumps({**held, **{day: load for day in days}}, indent=0, sort_keys=True)
             if not write_new_text(self._spark, f"{self._path}/versions/{number + 1:010d}.json", version):
                 raise LoadConflict(f"{self._path} has a newer version than {number}")

@@ -25,3 +25,10 @@ def spark():
 @pytest.fixture()
 def tmp_dir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture(autouse=True)
+def no_tables_left_in_memory(spark):
+    """Tables that one test persists must not change the plans of the next."""
+    yield
+    spark.catalog.clearCache()

@@ -75,3 +75,18 @@ def test_a_load_touches_only_its_days(spark, tmp_dir):
     version, held = history.reading_history(spark, tmp_dir)._version()
     assert version == 4 and len(set(held.values())) == 3
     assert len(history.reading_history(spark, tmp_dir).unused_loads()) == 1
+
+
+def test_a_load_is_combined_and_laid_out_by_one_shuffle(spark, tmp_dir):
+    plans = []
+
+    def combine(rows):
+        plans.append(rows.dropDuplicates()._jdf.queryExecution().executedPlan().toString())
+        return rows.dropDuplicates()
+
+    table = merged_table.MergedTable(spark, tmp_dir, "station_id string, pm2_5 double, day date", "day")
+    rows = spark.sql("SELECT 'A' AS station_id, double(id % 3) AS pm2_5, DATE'2026-03-02' AS day FROM range(9)")
+    table.merge(rows, combine)
+    table.merge(rows, combine)
+    assert table.read().count() == 3
+    assert all(plan.count("Exchange ") == plan.count("Exchange rangepartitioning") == 1 for plan in plans)
