@@ -148,7 +148,7 @@ def measurement_history_load(readings: DataFrame, lines: DataFrame, root: str) -
     tick = F.regexp_extract("file_name", r"_(\d+)\.\w+$", 1).try_cast("long")
     rejected_records(spark, root).merge(
         _records(bad_landed, "readings", F.col("batch_id")).unionByName(_records(bad_legacy, "legacy", tick))
-        .unionByName(_records(malformed, "legacy", tick)), DataFrame.dropDuplicates)
+        .unionByName(_records(malformed, "legacy", tick)), DataFrame.dropDuplicates, ["feed", "reason", "record", "copy"])
 
     def measured(rows: DataFrame, feed: str) -> DataFrame:
         return rows.withColumn("reading_time", F.col("t")).select(
@@ -157,7 +157,7 @@ def measurement_history_load(readings: DataFrame, lines: DataFrame, root: str) -
 
     table = feed_history(spark, root)
     table.merge(measured(landed, "readings").unionByName(measured(legacy, "legacy")), lambda both: _merge_measurements(
-        both, F.bool_or("in_readings").alias("in_readings"), F.bool_or("in_legacy").alias("in_legacy")))
+        both, F.bool_or("in_readings").alias("in_readings"), F.bool_or("in_legacy").alias("in_legacy")), MEASUREMENT_ORDER)
     return table.read().select(*MEASUREMENT, "reading_date", "in_readings", "in_legacy")
 
 
