@@ -103,7 +103,7 @@ def add_readings(readings: DataFrame, root: str) -> None:
     rows = good.withColumns({"reading_time": F.col("t"), **{c: nan_to_null(c) for c in POLLUTANTS}}).select(
         *MEASUREMENT, F.to_date("t").alias("reading_date"), F.col("batch_id").alias("first_batch"), F.col("batch_id").alias("last_batch"))
     reading_history(readings.sparkSession, root).merge(rows, lambda both: _merge_measurements(
-        both, F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")))
+        both, F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")), MEASUREMENT_ORDER)
 
 
 def measurement_history_increments(readings: DataFrame, root: str) -> DataFrame:
