@@ -55,9 +55,8 @@ def stream_hourly_station_averages(spark: SparkSession, data_dir: str) -> DataFr
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream: readings without exact repeats, state bounded by a watermark."""
     root = run_dir(spark, "stream_dedup_readings")
-    rows = jobs.dedup_readings(readings_stream(spark, data_dir))
-    jobs.drain(jobs.append_parquet(rows, f"{root}/out", f"{root}/chk"))
-    return _read_sink(spark, rows, f"{root}/out")
+    jobs.drain(jobs.start_dedup_readings(readings_stream(spark, data_dir), f"{root}/out", f"{root}/chk"))
+    return jobs.read_dedup_readings(spark, f"{root}/out")
 
 
 def stream_alert_counts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
