@@ -91,6 +91,8 @@ def test_csv_stream_pipeline(spark, tmp_dir):
     starts = sorted(str(r["window"]["start"])[-8:] for r in spark.read.parquet(f"{tmp_dir}/o/averages").collect())
     alerts = [str(r["window"]["start"])[-8:] for r in spark.read.parquet(f"{tmp_dir}/o/alerts").collect()]
     assert starts == ["00:00:00", "00:01:00"] and alerts == ["00:00:00"]
+    # The alerts follow from the stored averages: the landed files are parsed once.
+    assert qs[1].lastProgress["sources"][0]["description"].endswith("/o/averages]")
 
 
 def test_ranking_and_goals_payloads(spark):
