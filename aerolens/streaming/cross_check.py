@@ -2,48 +2,85 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolens.functions.pollutants import nan_to_null
-from aerolens.schema import POLLUTANTS
-from aerolens.streaming.jobs import append_parquet, timed_stream
+from aerolens.functions.timefmt import event_time
+from aerolens.sources.storage import path_exists
+from aerolens.streaming.jobs import VersionRetention, previous_version, write_version
 
 NAMES = {"co2": "co2", "pm2_5": "pm25", "o3": "o3"}
 PAIR_SCHEMA = "station_id string, reading_at timestamp, legacy_at timestamp, " + ", ".join(
     f"{feed}_{name} double" for name in NAMES.values() for feed in ("readings", "legacy"))
 
 
-def feed_pairs(readings: DataFrame, legacy: DataFrame, minutes: int = 5, delay: str = "24 hours") -> DataFrame:
+def _timed_rows(rows: DataFrame, feed: str, t: Column) -> DataFrame:
+    """A feed's rows that can have partners, in the columns that both feeds share."""
+    return rows.withColumn("t", t).filter("station_id is not null and t is not null").select(
+        F.lit(feed).alias("feed"), "station_id", "t", *(nan_to_null(c).alias(n) for c, n in NAMES.items()))
+
+
+def feed_pairs(rows: DataFrame, minutes: int = 5) -> DataFrame:
     """Pair every reading with the legacy rows of its station within ``minutes`` of it.
 
-    ``readings`` and ``legacy`` (typed lines, ``reading_time`` a timestamp) are
-    streams. Both have a watermark, so a row is forgotten once no partner for
-    it can arrive any more; rows of either feed may be late by ``delay``.
+    ``rows`` holds both feeds; pairs of two ``known`` rows were found before and are left out.
     """
     # A time slot in the key spreads a busy station, and each row is compared with few others.
     width = 2 * 60 * minutes
-    slots = F.array_distinct(F.array(*(F.floor((F.unix_seconds("reading_time") + d) / width) for d in (-width // 2, width // 2))))
-    left = timed_stream(readings.filter("station_id is not null"), delay).select(
-        F.col("station_id").alias("_id"), F.floor(F.unix_seconds("t") / width).alias("_slot"), F.col("t").alias("reading_at"),
-        *(nan_to_null(c).alias(f"readings_{n}") for c, n in NAMES.items()))
-    right = (legacy.filter("station_id is not null and reading_time is not null").withWatermark("reading_time", delay)
-             .select("station_id", F.explode(slots).alias("slot"), F.col("reading_time").alias("legacy_at"), *(F.col(c).alias(f"legacy_{NAMES[c]}") for c in POLLUTANTS)))
+    slots = F.array_distinct(F.array(*(F.floor((F.unix_seconds("t") + d) / width) for d in (-width // 2, width // 2))))
+
+    def side(feed: str, at: str, slot: Column) -> DataFrame:
+        return rows.filter(F.col("feed") == feed).select(
+            "station_id", slot.alias("slot"), F.col("t").alias(at), F.col("known").alias(f"{feed}_known"),
+            *(F.col(n).alias(f"{feed}_{n}") for n in NAMES.values()))
+
+    left = side("readings", "reading_at", F.floor(F.unix_seconds("t") / width))
     near = F.expr(f"reading_at >= legacy_at - interval {minutes} minutes and reading_at <= legacy_at + interval {minutes} minutes")
-    return left.join(right, (F.col("_id") == F.col("station_id")) & (F.col("_slot") == F.col("slot")) & near).select(
+    return left.join(side("legacy", "legacy_at", F.explode(slots)), ["station_id", "slot"]).filter(
+        near & ~(F.col("readings_known") & F.col("legacy_known"))).select(
         "station_id", "reading_at", "legacy_at", *(f"{feed}_{n}" for n in NAMES.values() for feed in ("readings", "legacy")))
 
 
-def start_cross_check(readings: DataFrame, legacy: DataFrame, output_root: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Append every pair once to a table below ``output_root``, also across restarts."""
-    return append_parquet(feed_pairs(readings, legacy), f"{output_root}/pairs", checkpoint, available_now=available_now)
+def start_cross_check(readings: DataFrame, legacy: DataFrame, output_root: str, checkpoint: str, minutes: int = 5,
+                      delay: str = "24 hours", available_now: bool = True, keep_versions: int | None = 3) -> StreamingQuery:
+    """Append every pair once to a table below ``output_root``, also across restarts.
+
+    ``readings`` and ``legacy`` (typed lines, ``reading_time`` a timestamp) are
+    streams whose rows may be late by ``delay``, counted from the newest time
+    that both feeds had reached before; later ones are dropped. Every micro-batch
+    stores its rows with the remembered ones that can still get a partner, and
+    pairs them there. A replayed micro-batch overwrites its own output.
+    """
+    rows = _timed_rows(readings, "readings", event_time("reading_time")).unionByName(
+        _timed_rows(legacy, "legacy", F.col("reading_time")))
+    retention = VersionRetention(f"{output_root}/recent", keep_versions)
+
+    def append_pairs(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        known = previous_version(spark, f"{output_root}/recent", epoch)
+        recent = batch.withColumn("known", F.lit(False))
+        if known is not None:
+            reached = known.groupBy("feed").agg(F.max("t").alias("t")).select(
+                F.when(F.count("*") == 2, F.min("t") - F.expr(f"interval {delay}"))).scalar()
+            recent = recent.filter(F.coalesce(F.col("t") > reached, F.lit(True))).unionByName(
+                known.withColumn("known", F.lit(True))
+                .filter(F.coalesce(F.col("t") > reached - F.expr(f"interval {minutes} minutes"), F.lit(True))))
+        write_version(recent, f"{output_root}/recent", epoch)
+        stored = spark.read.schema(recent.schema).parquet(f"{output_root}/recent/version={epoch}")
+        write_version(feed_pairs(stored, minutes), f"{output_root}/pairs", epoch)
+        retention.wrote(spark, epoch)
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_pairs)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def read_cross_check(spark: SparkSession, output_root: str) -> DataFrame:
     """Per station and day of the legacy row: the pairs so far, and both feeds' means where both have a value."""
-    pairs = spark.read.schema(PAIR_SCHEMA).parquet(f"{output_root}/pairs")
+    pairs = spark.read.schema(PAIR_SCHEMA).parquet(f"{output_root}/pairs") if path_exists(spark, f"{output_root}/pairs") \
+        else spark.createDataFrame([], PAIR_SCHEMA)
 
     def mean(feed: str, name: str):
         both = F.col(f"readings_{name}").isNotNull() & F.col(f"legacy_{name}").isNotNull()

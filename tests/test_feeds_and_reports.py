@@ -24,6 +24,33 @@ def test_legacy_rows_meet_their_readings(spark, run, sql):
     assert not diff(spark_rows(run(spark, data)), duck_rows(con, sql))
 
 
+def test_feeds_are_paired_once_across_restarts_and_only_recent_rows_remembered(spark, tmp_dir):
+    typed = "station_id string, reading_time timestamp, co2 double, pm2_5 double, o3 double"
+
+    def load(landed, lines):
+        """Add rows at these made-up hours to the feeds; all pairs so far, and the rows remembered."""
+        readings_df(spark, [reading("A", t=f"2026-03-0{d} {h}", pm=1.0) for d, h in landed]).write.mode("append").parquet(f"{tmp_dir}/in")
+        spark.createDataFrame([("A", f"2026-03-0{d} {h}") for d, h in lines], "station_id string, t string").selectExpr(
+            "station_id", "timestamp(t) as reading_time", "1D as co2", "2D as pm2_5", "3D as o3").write.mode("append").parquet(f"{tmp_dir}/lines")
+        query = cross_check.start_cross_check(readings_stream(spark, tmp_dir, glob="in"), spark.readStream.schema(typed).parquet(f"{tmp_dir}/lines"),
+                                              f"{tmp_dir}/out", f"{tmp_dir}/chk")
+        jobs.drain(query)
+        assert not query.lastProgress["stateOperators"]
+        pairs = spark.read.schema(cross_check.PAIR_SCHEMA).parquet(f"{tmp_dir}/out/pairs").collect()
+        recent = jobs._latest_version(spark, f"{tmp_dir}/out/recent").collect()
+        return (sorted((f"{r.reading_at:%d %H:%M}", f"{r.legacy_at:%d %H:%M}") for r in pairs), sorted(f"{r.feed[0]}{r.t:%d %H:%M}" for r in recent))
+
+    first = [("01 10:00", "01 10:05")]
+    assert load([(1, "10:00:00"), (3, "08:00:00")], [(1, "10:05:00"), (1, "10:05:01")]) == (
+        first, ["l01 10:05", "l01 10:05", "r01 10:00", "r03 08:00"])
+    # A late line meets a remembered reading; both feeds reach the third day.
+    second = [*first, ("03 08:00", "03 07:58")]
+    assert load([], [(3, "07:58:00")]) == (second, ["l01 10:05", "l01 10:05", "l03 07:58", "r01 10:00", "r03 08:00"])
+    # What is over a day older is forgotten, and dropped when it arrives only now.
+    assert load([(1, "10:04:00"), (3, "07:59:00")], []) == (
+        [first[0], ("03 07:59", "03 07:58"), second[1]], ["l03 07:58", "r03 07:59", "r03 08:00"])
+
+
 def test_readings_are_carried_over_empty_buckets(spark):
     readings = readings_df(spark, [reading("A", t="2026-03-01 00:00:00", pm=5.0), reading("A", t="2026-03-01 00:00:00", pm=7.0),
                                    reading("A", t="2026-03-02 10:30:00", pm=9.0), reading("B", t="2026-03-09 00:00:00", pm=1.0)])
