@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import gzip
 import json
 import math
 import os
@@ -79,6 +80,18 @@ def test_csv_batch_cycle_takes_newest_file(spark, tmp_dir):
     assert glob.glob(f"{tmp_dir}/results/alerts/snapshot_id=7/*.csv")
 
 
+def test_compressed_csv_files_are_taken_too(spark, tmp_dir):
+    landing = f"{tmp_dir}/data"
+    os.makedirs(landing)
+    # Made-up readings: the newer of the two files is compressed.
+    _write_csv(f"{landing}/a.csv", ["2026-03-02 10:00:00,ST1,Estação,-1.0,-2.0,Cidade,400,20,30\n"], time.time() - 100)
+    with gzip.open(f"{landing}/b.csv.gz", "wt", encoding="utf-8") as fh:
+        fh.write(HEADER + "2026-03-02 10:05:00,ST1,Estação,-1.0,-2.0,Cidade,400,60,30\n")
+    assert pipelines.csv_batch_cycle(spark, landing, f"{tmp_dir}/results", snapshot_id=7, at=AT).first()["avg_PM2_5"] == 60.0
+    jobs.drain(*pipelines.start_csv_stream(spark, landing, f"{tmp_dir}/o", f"{tmp_dir}/c", available_now=True))
+    assert [r["avg_PM2_5"] for r in spark.read.parquet(f"{tmp_dir}/o/averages").collect()] == [20.0]
+
+
 def test_csv_stream_pipeline(spark, tmp_dir):
     landing = f"{tmp_dir}/data"
     os.makedirs(landing)
