@@ -102,11 +102,12 @@ def _number_words(bucket: pa.Table) -> pa.Table:
     ids = encoded.indices.to_numpy().astype(np.int64) + (number << 32)
     ends = np.cumsum(pc.list_value_length(slices).to_numpy())
     packed = [part.tobytes() for part in np.split(ids, ends[:-1])]
+    listed = pa.ListArray.from_arrays(pa.array([0, len(encoded.dictionary)], pa.int32()), encoded.dictionary)
     return pa.table({
         "bucket": pa.array([number] * (len(packed) + 1), pa.int32()),
         "shard": pa.array(bucket.column("shard").to_pylist() + [None], pa.int64()),
         "ids": pa.array(packed + [None], pa.binary()),
-        "words": pa.array([None] * len(packed) + [encoded.dictionary.to_pylist()], pa.list_(pa.binary()))})
+        "words": pa.chunked_array([pa.nulls(len(packed), listed.type), listed])})
 
 
 def _renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
