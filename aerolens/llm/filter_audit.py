@@ -33,7 +33,7 @@ MAX_CAPITAL_PERCENT = 5
 SYMBOLS = "[#$%&*|]"
 FILTERS = "ABCDE"
 
-WORDS_PER_BUCKET = 2_000_000  # dictionary entries numbered in one task, repeats across shards counted
+BYTES_PER_BUCKET = 8 << 20  # words numbered at once, repeats across shards counted
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -44,6 +44,15 @@ def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[at])])
 
 
+def _join(words: pa.ListArray) -> pa.Array:
+    """Each list of words as one string; words hold no blanks, so a blank parts them."""
+    return pc.binary_join(words, pa.scalar(b" ", pa.binary()))
+
+
+def _split(joined: pa.Array) -> pa.ListArray:
+    return pc.split_pattern(joined, b" ")
+
+
 def _word_hashes(piece: Texts) -> np.ndarray:
     """Hashes of texts that are one word each."""
     return piece.hashes(piece.offsets[:-1], piece.offsets[1:])
@@ -53,26 +62,27 @@ def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """One shard per batch of (text, document): its rows, and its words ordered by hash."""
     task = TaskContext.get().partitionId()
     for number, batch in enumerate(batches):
-        of, hashes, seen, words = [], [], [], []
+        # Counted piece by piece, so only the matrix's own entries are held for a whole batch.
+        seen, words, entries, counts, sizes = [np.zeros(0, np.uint64)], [], [], [], [np.zeros(1, np.int64)]
         for piece in texts(batch.column(0)):
             starts, ends, row = piece.words
-            codes = piece.hashes(starts, ends)
-            distinct, first = np.unique(codes, return_index=True)
-            of.append(row + piece.first)
-            hashes.append(codes)
+            distinct, first, word = np.unique(piece.hashes(starts, ends), return_index=True, return_inverse=True)
+            cells, times = np.unique(row * len(distinct) + word, return_counts=True)
+            row, word = np.divmod(cells, max(len(distinct), 1))
             seen.append(distinct)
             words.append(_slices(piece.data, starts[first], ends[first]))
+            entries.append(distinct[word])
+            counts.append(times.astype(np.int32).tobytes())
+            sizes.append(np.bincount(row, minlength=len(piece)))
         n = batch.num_rows
-        vocabulary, first = np.unique(np.concatenate(seen or [np.zeros(0, np.uint64)]), return_index=True)
-        column = np.searchsorted(vocabulary, np.concatenate(hashes or [np.zeros(0, np.uint64)]))
-        cells, counts = np.unique(np.concatenate(of or [np.zeros(0, np.int64)]) * max(len(vocabulary), 1) + column, return_counts=True)
-        row, column = np.divmod(cells, max(len(vocabulary), 1))
+        vocabulary, first = np.unique(np.concatenate(seen), return_index=True)
+        columns = [np.searchsorted(vocabulary, codes).astype(np.int32).tobytes() for codes in entries]
         listed = pa.concat_arrays(words).take(pa.array(first)).cast(pa.binary()) if words else pa.array([], pa.binary())
         yield pa.RecordBatch.from_arrays(
             [pa.array([(task << 32) + number]), pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), batch.column(1)),
-             pa.array([np.searchsorted(row, np.arange(n + 1)).astype(np.int64).tobytes()], pa.binary()),
-             pa.array([column.astype(np.int32).tobytes()], pa.binary()), pa.array([counts.astype(np.int32).tobytes()], pa.binary()),
-             pa.ListArray.from_arrays(pa.array([0, len(listed)], pa.int32()), listed)],
+             pa.array([np.cumsum(np.concatenate(sizes)).astype(np.int64).tobytes()], pa.binary()),
+             pa.array([b"".join(columns)], pa.binary()), pa.array([b"".join(counts)], pa.binary()),
+             _join(pa.ListArray.from_arrays(pa.array([0, len(listed)], pa.int32()), listed))],
             ["shard", "documents", "offsets", "columns", "counts", "words"])
 
 
@@ -80,14 +90,14 @@ def _deal_words(buckets: int):
     """Cut each shard's words, ordered by hash, into one slice per bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, listed in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = listed.values
+            for i, shard in enumerate(batch.column(0).to_pylist()):
+                words = _split(batch.column(1).slice(i, 1)).flatten()
                 hashes = np.concatenate([_word_hashes(piece) for piece in texts(words)] or [np.zeros(0, np.uint64)])
                 bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
                 present, begins = np.unique(bucket, return_index=True)
                 offsets = pa.array(np.append(begins, len(words)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(present), pa.array(np.full(len(present), shard)), pa.ListArray.from_arrays(offsets, words)],
+                    [pa.array(present), pa.array(np.full(len(present), shard)), _join(pa.ListArray.from_arrays(offsets, words))],
                     ["bucket", "shard", "words"])
 
     return run
@@ -95,8 +105,7 @@ def _deal_words(buckets: int):
 
 def _number_words(bucket: pa.Table) -> pa.Table:
     """Number a bucket's distinct words; each shard gets its words' numbers, and one row lists the words."""
-    slices = bucket.column("words").combine_chunks()
-    slices = slices.combine_chunks() if isinstance(slices, pa.ChunkedArray) else slices
+    slices = _split(pa.concat_arrays(bucket.column("words").chunks))
     encoded = slices.flatten().dictionary_encode()
     number = bucket.column("bucket")[0].as_py()
     ids = encoded.indices.to_numpy().astype(np.int64) + (number << 32)
@@ -107,7 +116,7 @@ def _number_words(bucket: pa.Table) -> pa.Table:
         "bucket": pa.array([number] * (len(packed) + 1), pa.int32()),
         "shard": pa.array(bucket.column("shard").to_pylist() + [None], pa.int64()),
         "ids": pa.array(packed + [None], pa.binary()),
-        "words": pa.chunked_array([pa.nulls(len(packed), listed.type), listed])})
+        "words": pa.chunked_array([pa.nulls(len(packed), pa.binary()), _join(listed)])})
 
 
 def _renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,18 +141,20 @@ def term_matrix(docs: DataFrame, document: Column, space: Workspace) -> tuple[Da
     rows = docs.select("text", document.alias("document"))
     kind = rows.schema["document"].dataType.simpleString()
     shards = space.table(rows.mapInArrow(
-        _build_shards, f"shard long, documents array<{kind}>, offsets binary, columns binary, counts binary, words array<binary>"))
-    total = shards.agg(F.sum(F.size("words"))).first()[0] or 0
-    buckets = -(-total // WORDS_PER_BUCKET) or 1
+        _build_shards, f"shard long, documents array<{kind}>, offsets binary, columns binary, counts binary, words binary"))
+    total = shards.agg(F.sum(F.octet_length("words"))).first()[0] or 0
+    buckets = -(-total // BYTES_PER_BUCKET) or 1
     numbered = space.table(
-        shards.select("shard", "words").mapInArrow(_deal_words(buckets), "bucket int, shard long, words array<binary>")
-        .groupBy("bucket").applyInArrow(_number_words, "bucket int, shard long, ids binary, words array<binary>"))
+        shards.select("shard", "words").filter("octet_length(words) > 0")
+        .mapInArrow(_deal_words(buckets), "bucket int, shard long, words binary")
+        .groupBy("bucket").applyInArrow(_number_words, "bucket int, shard long, ids binary, words binary"))
     ids = (numbered.filter("shard is not null").groupBy("shard")
            .agg(F.array_sort(F.collect_list(F.struct("bucket", "ids"))).alias("parts")).select("shard", F.col("parts.ids").alias("ids")))
     matrix = (shards.drop("words").join(ids, "shard", "left").select("documents", "offsets", "columns", "counts", "ids")
               .mapInArrow(_renumber, f"documents array<{kind}>, offsets binary, columns binary, counts binary"))
-    dictionary = numbered.filter("shard is null").select("bucket", F.posexplode("words").alias("i", "word")).select(
-        (F.shiftleft(F.col("bucket").cast("long"), 32) + F.col("i")).alias("id"), F.decode("word", "UTF-8").alias("word"))
+    dictionary = numbered.filter("shard is null").select(
+        "bucket", F.posexplode(F.split(F.decode("words", "UTF-8"), " ")).alias("i", "word")).select(
+        (F.shiftleft(F.col("bucket").cast("long"), 32) + F.col("i")).alias("id"), "word")
     return matrix, dictionary
 
 

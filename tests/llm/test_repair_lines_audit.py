@@ -161,6 +161,23 @@ def test_term_matrix_holds_every_count(spark):
     assert got == {i: dict(Counter((t or "").split())) for i, t in enumerate(texts)} and len(set(words.values())) == len(words) == 4
 
 
+def test_counting_words_takes_little_memory(monkeypatch):
+    import tracemalloc
+    from types import SimpleNamespace
+
+    import pyarrow as pa
+
+    monkeypatch.setattr(filter_audit, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    docs = pa.array([" ".join(f"w{(i * 37 + k * k) % 5000}" for k in range(600)) for i in range(1000)])
+    batch = pa.RecordBatch.from_arrays([docs, pa.array(range(1000))], ["text", "document"])
+    tracemalloc.start()
+    try:
+        assert sum(len(shard.column(1)[0]) for shard in filter_audit._build_shards(iter([batch]))) == 1000
+        assert tracemalloc.get_traced_memory()[1] < 6 * docs.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
