@@ -1,11 +1,11 @@
 """Robust outlier detection with the median absolute deviation.
 
 Exact medians are computed from value histograms rather than by collecting a
-group's values: readings fold into (station, day, value, count) with a
-partial aggregation, and a running count over each group's sorted distinct
-values finds the middle ones. A group's window holds its distinct values,
-which the two-decimal sensor resolution bounds, so a station that sends a
-third of all rows is split across the histogram shuffle like any other.
+group's values: readings fold into (station, day, value, count), and a running
+count over each group's sorted distinct values finds the middle ones. A group's
+window holds its distinct values, which the two-decimal sensor resolution
+bounds; a station that sends a third of all rows is split by value before that.
+The number of tasks follows the number of readings, so a task's memory does not.
 """
 
 from __future__ import annotations
@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from aerolens.operators.cleaning import timed_readings
 from aerolens.operators.timeseries import TIMED_SQL
+from aerolens.session import tasks_for
+
+ROWS_PER_TASK = 250_000
+VALUE_SHARES = 64  # parts into which a station's day is split by value
 
 
 def histogram_median(hist: DataFrame, keys: list[str], value: str, weight: str,
@@ -45,26 +49,26 @@ def reading_anomalies(readings: DataFrame, factor: float = 10.0) -> DataFrame:
 
     A reading is an outlier when the day's MAD ``d`` is positive and
     ``|pm2_5 - median| > factor * d``; a negative reading is always flagged.
-    The decision is taken on distinct values: the deviation histogram keeps
-    the (at most two) values behind each deviation, and only the flagged
-    values are joined back to the readings.
+    The medians are taken over distinct values and their counts; readings are
+    then compared with them only where a value of their share was flagged.
+    Counts the readings first, to size the shuffles.
     """
-    keys = ["station_id", "day"]
+    keys, shares = ["station_id", "day"], ["station_id", "day", "share"]
+    tasks = tasks_for(readings.sparkSession, readings.count(), ROWS_PER_TASK)
     base = (
         timed_readings(readings).filter(F.col("pm2_5").isNotNull())
-        .select("station_id", F.to_date("t").alias("day"), "t", "pm2_5")
+        .select("station_id", F.to_date("t").alias("day"), "t", "pm2_5",
+                F.pmod(F.xxhash64("pm2_5"), F.lit(VALUE_SHARES)).cast("int").alias("share"))
+        .repartition(tasks, *shares)
     )
-    hist = base.groupBy(*keys, "pm2_5").agg(F.count(F.lit(1)).alias("c"))
+    hist = base.groupBy(*shares, "pm2_5").agg(F.count(F.lit(1)).alias("c")).repartition(tasks, *keys)
     with_median = histogram_median(hist, keys, "pm2_5", "c", "day_median")
-    dev_hist = with_median.groupBy(
-        *keys, F.abs(F.col("pm2_5") - F.col("day_median")).alias("dev"),
-    ).agg(F.sum("c").alias("c"), F.first("day_median").alias("day_median"),
-          F.collect_set("pm2_5").alias("values"))
-    with_mad = histogram_median(dev_hist, keys, "dev", "c", "day_mad")
-    flagged = with_mad.select(
-        *keys, "day_median", "day_mad", "dev", F.explode("values").alias("pm2_5")
-    ).filter((F.col("pm2_5") < 0) | ((F.col("day_mad") > 0) & (F.col("dev") > F.lit(factor) * F.col("day_mad"))))
-    return base.join(flagged, [*keys, "pm2_5"]).select(
+    with_mad = histogram_median(
+        with_median.withColumn("dev", F.abs(F.col("pm2_5") - F.col("day_median"))), keys, "dev", "c", "day_mad")
+    anomalous = (F.col("pm2_5") < 0) | (
+        (F.col("day_mad") > 0) & (F.abs(F.col("pm2_5") - F.col("day_median")) > F.lit(factor) * F.col("day_mad")))
+    flagged = with_mad.filter(anomalous).select(*shares, "day_median", "day_mad").distinct()
+    return base.join(flagged, shares).filter(anomalous).select(
         "station_id", F.col("t").alias("event_time"), "pm2_5", "day_median", "day_mad",
         F.when(F.col("pm2_5") < 0, F.lit("negative")).otherwise(F.lit("outlier")).alias("reason"),
     )

@@ -4,7 +4,7 @@ import random
 
 import pandas as pd
 
-from aerolens.operators import quality, snapshots, timeseries
+from aerolens.operators import anomalies, quality, snapshots, timeseries
 from rows import reading, readings_df
 
 
@@ -55,3 +55,13 @@ def test_hot_station_snapshot_means_and_gaps(spark):
         ts = sorted(set(grp["t"]))
         brute |= {(sid, str(a.to_pydatetime())) for a, b in zip(ts, ts[1:]) if (b - a).total_seconds() > 1800}
     assert gaps == brute
+
+
+def test_tasks_of_the_anomaly_search_follow_the_number_of_readings(spark, monkeypatch):
+    df, _ = _skewed(spark)
+    want = sorted(anomalies.reading_anomalies(df, factor=1.5).collect())
+    monkeypatch.setattr(anomalies, "ROWS_PER_TASK", 100)
+    found = anomalies.reading_anomalies(df, factor=1.5)
+    assert want and sorted(found.collect()) == want
+    shuffles = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "RepartitionByExpression" in line]
+    assert shuffles and all(line.endswith(", 30") for line in shuffles), shuffles
