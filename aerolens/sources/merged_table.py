@@ -16,8 +16,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolens.session import tasks_for
 from aerolens.sources.storage import delete_path, list_names, read_text, write_new_text
 
+ROWS_PER_TASK = 500_000  # combined and sorted in memory, without spilling
+
 
 class LoadConflict(RuntimeError):
     """Another load was committed meanwhile; run this one again."""
@@ -60,7 +63,8 @@ class MergedTable:
         Raises ``LoadConflict`` if another load was faster.
         """
         number, held = self._version()
-        days = [str(r[0]) for r in rows.select(self._day).distinct().collect()]
+        arrived = {str(day): n for day, n in rows.groupBy(self._day).count().collect()}
+        days = list(arrived)
         if not days:
             return
         load = uuid.uuid4().hex
@@ -68,7 +72,8 @@ class MergedTable:
         stored = self._rows({day: held[day] for day in days if day in held})
         # One shuffle serves both: ranges keep equal rows together for combine, and give each day files by its size.
         order = [self._day, *(c for c in key or stored.columns if c != self._day)]
-        merged = combine(stored.unionByName(rows.select(*stored.columns)).repartitionByRange(*order))
+        tasks = tasks_for(self._spark, sum(arrived.values()) + stored.count(), ROWS_PER_TASK)
+        merged = combine(stored.unionByName(rows.select(*stored.columns)).repartitionByRange(tasks, *order))
         try:
             # Rows of a station side by side take less room, here and when a later load shuffles them.
             merged.sortWithinPartitions(*order).write.partitionBy(self._day).parquet(folder)

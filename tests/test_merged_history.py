@@ -1,6 +1,7 @@
 """Histories that grow load by load: any split, order or repetition gives the table of one whole load."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -90,3 +91,14 @@ def test_a_load_is_combined_and_laid_out_by_one_shuffle(spark, tmp_dir):
     table.merge(rows, combine)
     assert table.read().count() == 3
     assert all(plan.count("Exchange ") == plan.count("Exchange rangepartitioning") == 1 for plan in plans)
+
+
+def test_large_loads_are_merged_in_more_tasks(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(merged_table, "ROWS_PER_TASK", 100)
+    table = merged_table.MergedTable(spark, f"{tmp_dir}/table", "k bigint, day date", "day")
+    rows = spark.range(1000).selectExpr("id as k", "date'2026-03-02' as day")
+    for _ in range(2):
+        table.merge(rows, lambda both: both.dropDuplicates())
+    assert table.read().count() == 1000
+    sizes = sorted(len(list(load.rglob("*.parquet"))) for load in Path(tmp_dir, "table", "loads").iterdir())
+    assert sizes[0] >= 8 and sizes[1] >= 16, sizes
