@@ -21,19 +21,17 @@ def _read_sink(spark: SparkSession, stream: DataFrame, path: str) -> DataFrame:
 
 
 def stream_station_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The averages query of the station window job (see ``jobs.start_window_job``)."""
+    """The averages of the station window job (see ``jobs.start_stored_window_job``)."""
     root = run_dir(spark, "stream_station_windows")
-    windows = jobs.station_windows(readings_stream(spark, data_dir))
-    jobs.drain(jobs.append_parquet(windows, f"{root}/out/averages", f"{root}/chk/averages"))
-    return _read_sink(spark, windows, f"{root}/out/averages")
+    jobs.drain(jobs.start_stored_window_job(readings_stream(spark, data_dir), f"{root}/out", f"{root}/chk"))
+    return jobs.read_stored_windows(spark, f"{root}/out")
 
 
 def stream_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts query of the station window job, with its own table and checkpoint."""
+    """The alerts of the station window job, with their own table and checkpoint."""
     root = run_dir(spark, "stream_window_alerts")
-    alerts = jobs.window_alerts(jobs.station_windows(readings_stream(spark, data_dir)))
-    jobs.drain(jobs.append_parquet(alerts, f"{root}/out/alerts", f"{root}/chk/alerts"))
-    return _read_sink(spark, alerts, f"{root}/out/alerts")
+    jobs.drain(jobs.start_stored_window_job(readings_stream(spark, data_dir), f"{root}/out", f"{root}/chk"))
+    return jobs.read_stored_windows(spark, f"{root}/out", "alerts")
 
 
 def stream_city_windows(spark: SparkSession, data_dir: str) -> DataFrame:
