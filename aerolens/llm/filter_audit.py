@@ -120,23 +120,28 @@ def _number_words(bucket: pa.Table) -> pa.Table:
 
 
 def _renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each shard's own column numbers by those of the dictionary."""
+    """Replace each shard's own column numbers by those of the dictionary, and sum up its rows."""
     for batch in batches:
-        columns = []
-        for local, ids in zip(batch.column(2).to_pylist(), batch.column(4).to_pylist()):
-            known = np.frombuffer(b"".join(ids or []), np.int64)
-            columns.append(known[np.frombuffer(local, np.int32)].tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(columns, pa.binary()), batch.column(3)],
-                                         ["documents", "offsets", "columns", "counts"])
+        for i in range(batch.num_rows):
+            documents, offsets, columns, counts, ids = (column.slice(i, 1) for column in batch.columns)
+            known = np.frombuffer(b"".join(ids[0].as_py() or []), np.int64)
+            at = np.frombuffer(offsets[0].as_py(), np.int64)
+            sums = np.concatenate([[0], np.cumsum(np.frombuffer(counts[0].as_py(), np.int32), dtype=np.int64)])[at]
+            whole = pa.array([0, len(at) - 1], pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [documents, *(pa.ListArray.from_arrays(whole, pa.array(np.diff(x))) for x in (sums, at)), offsets,
+                 pa.array([known[np.frombuffer(columns[0].as_py(), np.int32)].tobytes()], pa.binary()), counts],
+                ["documents", "n_words", "n_distinct", "offsets", "columns", "counts"])
 
 
 def term_matrix(docs: DataFrame, document: Column, space: Workspace) -> tuple[DataFrame, DataFrame]:
     """The document-term matrix of ``text`` and its dictionary.
 
     The matrix has one row per shard: ``documents`` (the struct ``document`` of
-    each), and as packed integers ``offsets`` (64 bit, where each document's
-    entries begin), ``columns`` (64 bit) and ``counts`` (32 bit). The dictionary
-    has ``id`` and ``word``. A word is a run of non-blank characters, case counts.
+    each), their row sums ``n_words`` and numbers of entries ``n_distinct``, and
+    as packed integers ``offsets`` (64 bit, where each document's entries begin),
+    ``columns`` (64 bit) and ``counts`` (32 bit). The dictionary has ``id`` and
+    ``word``. A word is a run of non-blank characters, case counts.
     """
     rows = docs.select("text", document.alias("document"))
     kind = rows.schema["document"].dataType.simpleString()
@@ -151,22 +156,14 @@ def term_matrix(docs: DataFrame, document: Column, space: Workspace) -> tuple[Da
     ids = (numbered.filter("shard is not null").groupBy("shard")
            .agg(F.array_sort(F.collect_list(F.struct("bucket", "ids"))).alias("parts")).select("shard", F.col("parts.ids").alias("ids")))
     matrix = (shards.drop("words").join(ids, "shard", "left").select("documents", "offsets", "columns", "counts", "ids")
-              .mapInArrow(_renumber, f"documents array<{kind}>, offsets binary, columns binary, counts binary"))
+              .mapInArrow(_renumber, f"documents array<{kind}>, n_words array<long>, n_distinct array<long>, "
+                                     "offsets binary, columns binary, counts binary"))
     dictionary = numbered.filter("shard is null").select(
         "bucket", F.posexplode(F.split(F.decode("words", "UTF-8"), " ")).alias("i", "word")).select(
         (F.shiftleft(F.col("bucket").cast("long"), 32) + F.col("i")).alias("id"), "word")
     return matrix, dictionary
 
 
-def _row_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for documents, offsets, counts in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            at = np.frombuffer(offsets, np.int64)
-            sums = np.concatenate([[0], np.cumsum(np.frombuffer(counts, np.int32), dtype=np.int64)])[at]
-            yield pa.RecordBatch.from_arrays([documents.values, pa.array(np.diff(sums)), pa.array(np.diff(at))],
-                                             ["document", "n_words", "n_distinct"])
-
-
 def _failures(docs: DataFrame, space: Workspace) -> DataFrame:
     """(doc_id, part, failed): a bit per filter that the document fails, the first filter's lowest."""
     text = F.col("text")
@@ -175,9 +172,8 @@ def _failures(docs: DataFrame, space: Workspace) -> DataFrame:
         (F.char_length(F.regexp_replace(text, "[^A-Z]+", "")) * 100 > F.char_length(text) * MAX_CAPITAL_PERCENT).alias("capitals"),
         text.rlike(SYMBOLS).alias("symbols"))
     matrix, _ = term_matrix(docs, document, space)
-    kind = matrix.schema["documents"].dataType.elementType.simpleString()
-    rows = space.table(matrix.select("documents", "offsets", "counts").mapInArrow(
-        _row_sums, f"document {kind}, n_words long, n_distinct long").select("document.*", "n_words", "n_distinct"))
+    # Spark itself lays out the rows: a second Python step in the same tasks would double their Python workers.
+    rows = space.table(matrix.select(F.inline(F.arrays_zip("documents", "n_words", "n_distinct"))).select("documents.*", "n_words", "n_distinct"))
     copied = rows.groupBy("high", "low").agg(F.min("doc_id").alias("original"), F.count("*").alias("n")).filter("n > 1").drop("n")
     tests = [F.col("n_words") < MIN_WORDS, F.col("n_distinct") * 100 < F.col("n_words") * MIN_DISTINCT_PERCENT,
              F.col("capitals"), F.col("symbols"), F.coalesce(F.col("doc_id") > F.col("original"), F.lit(False))]

@@ -161,6 +161,19 @@ def test_term_matrix_holds_every_count(spark):
     assert got == {i: dict(Counter((t or "").split())) for i, t in enumerate(texts)} and len(set(words.values())) == len(words) == 4
 
 
+def test_term_matrix_sums_its_rows_in_one_python_step(spark):
+    from pyspark.sql import functions as F
+
+    texts = ["b a b", "", None, "ç a\n\tç ç", "x " * 5000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    with filter_audit.workspace(spark, "test") as space:
+        rows = filter_audit.term_matrix(docs, F.col("doc_id"), space)[0].select(F.inline(F.arrays_zip("documents", "n_words", "n_distinct")))
+        assert rows._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+        got = {r.documents: (r.n_words, r.n_distinct) for r in rows.collect()}
+    words = [(t or "").split() for t in texts]
+    assert got == {i: (len(w), len(set(w))) for i, w in enumerate(words)}
+
+
 def test_counting_words_takes_little_memory(monkeypatch):
     import tracemalloc
     from types import SimpleNamespace
